@@ -261,3 +261,98 @@ def portfolio_report_accurate(spark: SparkSession, path: str, start_date=DEFAULT
                               end_date=DEFAULT_END) -> DataFrame:
     """Daily valuation with end-of-day, as-of holdings and carried rates."""
     return valuation(spark, path, start_date, end_date, **ACCURATE).report
+
+
+# -- indicators -----------------------------------------------------------------
+def moving_averages(spark: SparkSession, path: str, periods=(20, 50, 200)) -> DataFrame:
+    """Trailing means of closes over 20, 50 and 200 bars, full history."""
+    from ledgerlens.operators.indicators import moving_averages as ma
+    return ma(M.latest_bars(load_tables(spark, path).quotes), periods)
+
+
+def exponential_moving_averages(spark: SparkSession, path: str, periods=(20, 50, 200)) -> DataFrame:
+    """EMAs of usable closes over 20, 50 and 200 bars."""
+    from ledgerlens.operators.indicators import exponential_moving_averages as ema
+    return ema(M.latest_bars(load_tables(spark, path).quotes), periods)
+
+
+def asset_daily_returns(spark: SparkSession, path: str) -> DataFrame:
+    """Close-to-close returns of every ticker over its full history."""
+    from ledgerlens.operators.indicators import daily_returns
+    return daily_returns(M.latest_bars(load_tables(spark, path).quotes))
+
+
+def rolling_volatility(spark: SparkSession, path: str, n: int = 20) -> DataFrame:
+    """Rolling sample standard deviation of the last n daily returns."""
+    from ledgerlens.operators.indicators import rolling_volatility as rv
+    return rv(asset_daily_returns(spark, path), n)
+
+
+def chart_series(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
+                 periods=(20, 50, 200)) -> DataFrame:
+    """Close and moving-average series of each owner's active assets, ready to plot."""
+    from ledgerlens.operators.indicators import chart_series as cs
+    v = valuation(spark, path, start_date, end_date)
+    return cs(v.bars, v.active, start_date, end_date, periods)
+
+
+# -- analytics on the report ----------------------------------------------------
+def max_drawdown(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
+    """Largest fall of each owner's total from a previous peak."""
+    from ledgerlens.operators.analytics import max_drawdown as mdd
+    return mdd(valuation(spark, path, start_date, end_date).totals)
+
+
+def owner_concentration(spark: SparkSession, path: str, start_date=DEFAULT_START,
+                        end_date=DEFAULT_END) -> DataFrame:
+    """Positions and Herfindahl index per owner and day."""
+    from ledgerlens.operators.analytics import owner_concentration as oc
+    return oc(valuation(spark, path, start_date, end_date).report)
+
+
+def allocation_by_category(spark: SparkSession, path: str, start_date=DEFAULT_START,
+                           end_date=DEFAULT_END) -> DataFrame:
+    """Share per instrument type, region and industry."""
+    from ledgerlens.operators.analytics import allocation_by_category as abc
+    v = valuation(spark, path, start_date, end_date)
+    return abc(v.report, v.tables.asset_info)
+
+
+def allocation_by_currency(spark: SparkSession, path: str, start_date=DEFAULT_START,
+                           end_date=DEFAULT_END) -> DataFrame:
+    """Value and share per quote currency."""
+    from ledgerlens.operators.analytics import allocation_by_currency as abc
+    return abc(valuation(spark, path, start_date, end_date).report_detail)
+
+
+def top_holdings(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
+                 k: int = 10) -> DataFrame:
+    """The k largest positions of each owner on its latest owner date."""
+    from ledgerlens.operators.analytics import top_holdings as th
+    v = valuation(spark, path, start_date, end_date)
+    return th(v.report, v.last_owner_dates, k)
+
+
+def portfolio_daily_returns(spark: SparkSession, path: str, start_date=DEFAULT_START,
+                            end_date=DEFAULT_END) -> DataFrame:
+    """Day-over-day change of each owner's total."""
+    from ledgerlens.operators.analytics import portfolio_daily_returns as pdr
+    return pdr(valuation(spark, path, start_date, end_date).totals)
+
+
+def monthly_snapshots(spark: SparkSession, path: str, start_date=DEFAULT_START,
+                      end_date=DEFAULT_END) -> DataFrame:
+    """Month-end holdings, values and shares."""
+    from ledgerlens.operators.analytics import monthly_snapshots as ms
+    v = valuation(spark, path, start_date, end_date)
+    return ms(v.report, v.owner_dates)
+
+
+def time_weighted_returns(spark: SparkSession, path: str, start_date=DEFAULT_START,
+                          end_date=DEFAULT_END) -> DataFrame:
+    """Time-weighted return per owner, neutralising deposits and withdrawals."""
+    from ledgerlens.operators.analytics import time_weighted_returns as twr
+    v = valuation(spark, path, start_date, end_date)
+    flows = (v.ledger.join(v.active.select("owner_id", "asset_id"), ["owner_id", "asset_id"], "left_semi")
+             .where(F.col("amount").isNotNull()).select("owner_id", "date", "amount"))
+    return twr(v.totals, flows)

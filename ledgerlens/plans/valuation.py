@@ -224,15 +224,26 @@ class Valuation:
                 .select("owner_id", "date", "asset_id", "yahoo_ticker", "price_eur"))
 
     @cached_property
-    def report(self) -> DataFrame:
-        """The daily report: quantity, price, value, total and share per owner, date and asset."""
+    def report_detail(self) -> DataFrame:
+        """The report with each row's ticker, rate pair and priced flag."""
         raw = F.col("price_eur") * F.col("quantity")
         w = Window.partitionBy("owner_id", "date")
         total = F.coalesce(F.sum(raw.cast(VALUE_TYPE)).over(w).cast("double"), F.lit(0.0))
         df = (self.priced_grid.withColumn("value", r2(raw)).withColumn("total", r2(total)))
         share = r2(safe_div(F.col("value"), F.col("total")) * 100)
         return df.select("owner_id", "date", "asset_id", "name", "quantity", "price_eur", "value", "total",
-                         share.alias("proportion"))
+                         share.alias("proportion"), "yahoo_ticker", "yahoo_fx_ticker", "priced")
+
+    @cached_property
+    def report(self) -> DataFrame:
+        """The daily report: quantity, price, value, total and share per owner, date and asset."""
+        return self.report_detail.select("owner_id", "date", "asset_id", "name", "quantity", "price_eur",
+                                         "value", "total", "proportion")
+
+    @cached_property
+    def last_owner_dates(self) -> DataFrame:
+        """Each owner's latest owner date."""
+        return self.owner_dates.groupBy("owner_id").agg(F.max("date").alias("date"))
 
     @cached_property
     def totals(self) -> DataFrame:
