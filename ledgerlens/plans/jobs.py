@@ -356,3 +356,61 @@ def time_weighted_returns(spark: SparkSession, path: str, start_date=DEFAULT_STA
     flows = (v.ledger.join(v.active.select("owner_id", "asset_id"), ["owner_id", "asset_id"], "left_semi")
              .where(F.col("amount").isNotNull()).select("owner_id", "date", "amount"))
     return twr(v.totals, flows)
+
+
+# -- costs, gains and data quality ------------------------------------------------
+def average_cost_basis(spark: SparkSession, path: str) -> DataFrame:
+    """Average-cost basis of every open position."""
+    from ledgerlens.operators.costs import average_cost_basis as acb
+    t = load_tables(spark, path)
+    ledger = L.clean_ledger(t.transactions)
+    return acb(ledger, L.active_assets(ledger, t.asset_ids))
+
+
+def fifo_realized_gains(spark: SparkSession, path: str) -> DataFrame:
+    """Realized gains per pair under FIFO lot matching."""
+    from ledgerlens.operators.costs import fifo_realized_gains as fifo
+    return fifo(L.clean_ledger(load_tables(spark, path).transactions))
+
+
+def unrealized_gains(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
+    """Market value minus average cost on the owner's latest owner date."""
+    from ledgerlens.operators.costs import average_cost_basis as acb
+    from ledgerlens.operators.costs import unrealized_gains as ug
+    v = valuation(spark, path, start_date, end_date)
+    return ug(v.report, v.last_owner_dates, acb(v.ledger, v.active))
+
+
+def ledger_validation_issues(spark: SparkSession, path: str) -> DataFrame:
+    """Ledger rows breaking data rules, one row per rule."""
+    from ledgerlens.operators.quality import ledger_validation_issues as lvi
+    t = load_tables(spark, path)
+    return lvi(t.transactions, t.asset_ids)
+
+
+def ownership_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """Open positions compared with registered holdings."""
+    from ledgerlens.operators.quality import ownership_reconciliation as rec
+    t = load_tables(spark, path)
+    return rec(L.active_assets(L.clean_ledger(t.transactions), t.asset_ids), t.asset_owner)
+
+
+def trade_price_outliers(spark: SparkSession, path: str, threshold: float = 0.10) -> DataFrame:
+    """Trades priced far from the same day's close."""
+    from ledgerlens.operators.quality import trade_price_outliers as tpo
+    t = load_tables(spark, path)
+    return tpo(L.clean_ledger(t.transactions), t.asset_ids, M.latest_bars(t.quotes), threshold)
+
+
+def asset_labels(spark: SparkSession, path: str) -> DataFrame:
+    """Unique display label per owner's active asset."""
+    from ledgerlens.operators.quality import asset_labels as al
+    t = load_tables(spark, path)
+    return al(L.active_assets(L.clean_ledger(t.transactions), t.asset_ids))
+
+
+def asset_dimension_load(spark: SparkSession, path: str) -> DataFrame:
+    """One asset table from identifiers and attributes."""
+    from ledgerlens.operators.quality import asset_dimension
+    t = load_tables(spark, path)
+    return asset_dimension(t.asset_ids, t.asset_info)
