@@ -38,6 +38,15 @@ def r2(c: str | Column) -> Column:
     return F.round(col(c) * 100, 0) / 100
 
 
+def r2_decimal(c: str | Column) -> Column:
+    """Round an exact decimal sum to two places, halves away from zero, as a double.
+
+    Rounding the decimal itself, before any conversion to double, keeps sums such
+    as 39122.005 from turning into 39122.004999... and rounding down.
+    """
+    return F.round(col(c), 2).cast("double")
+
+
 def safe_div(num: str | Column, den: str | Column) -> Column:
     """num / den, null when den is 0 or null."""
     return F.try_divide(col(num), col(den))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.grid import DEFAULT_PER_BUCKET, owner_grid
-from ledgerlens.functions.numeric import VALUE_TYPE, as_date, r2, safe_div
+from ledgerlens.functions.numeric import VALUE_TYPE, as_date, r2, r2_decimal, safe_div
 from ledgerlens.operators import ledger as L
 from ledgerlens.operators import market as M
 from ledgerlens.operators import positions as P
@@ -228,8 +228,8 @@ class Valuation:
         """The report with each row's ticker, rate pair and priced flag."""
         raw = F.col("price_eur") * F.col("quantity")
         w = Window.partitionBy("owner_id", "date")
-        total = F.coalesce(F.sum(raw.cast(VALUE_TYPE)).over(w).cast("double"), F.lit(0.0))
-        df = (self.priced_grid.withColumn("value", r2(raw)).withColumn("total", r2(total)))
+        total = F.coalesce(r2_decimal(F.sum(raw.cast(VALUE_TYPE)).over(w)), F.lit(0.0))
+        df = self.priced_grid.withColumn("value", r2(raw)).withColumn("total", total)
         share = r2(safe_div(F.col("value"), F.col("total")) * 100)
         return df.select("owner_id", "date", "asset_id", "name", "quantity", "price_eur", "value", "total",
                          share.alias("proportion"), "yahoo_ticker", "yahoo_fx_ticker", "priced")
@@ -250,4 +250,4 @@ class Valuation:
         """Portfolio total per owner and owner date (0 when every value is null)."""
         raw = (F.col("price_eur") * F.col("quantity")).cast(VALUE_TYPE)
         return (self.priced_grid.groupBy("owner_id", "date")
-                .agg(r2(F.coalesce(F.sum(raw).cast("double"), F.lit(0.0))).alias("total")))
+                .agg(F.coalesce(r2_decimal(F.sum(raw)), F.lit(0.0)).alias("total")))
