@@ -32,6 +32,7 @@ from ledgerlens.functions.numeric import VALUE_TYPE, as_date, r2, r2_decimal, sa
 from ledgerlens.operators import ledger as L
 from ledgerlens.operators import market as M
 from ledgerlens.operators import positions as P
+from ledgerlens.session import materialize
 from ledgerlens.sources.tables import Tables
 
 DEFAULT_START = dt.date(2025, 1, 1)
@@ -92,19 +93,19 @@ class Valuation:
     # -- pairs and pricing ----------------------------------------------------
     @cached_property
     def active(self) -> DataFrame:
-        return L.active_assets(self.ledger, self.tables.asset_ids)
+        return materialize(L.active_assets(self.ledger, self.tables.asset_ids))
 
     @cached_property
     def pairs(self) -> DataFrame:
         """The valued (owner, asset) pairs with name, ticker and rate pair."""
         if self.options.universe == "active":
             return self.active
-        return L.ever_held_assets(self.ledger, self.tables.asset_ids)
+        return materialize(L.ever_held_assets(self.ledger, self.tables.asset_ids))
 
     @cached_property
     def coverage(self) -> DataFrame:
         o = self.options
-        return M.quote_coverage(self.pairs, self.bars, o.start_date, o.end_date)
+        return materialize(M.quote_coverage(self.pairs, self.bars, o.start_date, o.end_date))
 
     @cached_property
     def priced(self) -> DataFrame:
@@ -123,9 +124,9 @@ class Valuation:
     def eur_prices(self) -> DataFrame:
         o = self.options
         if o.fx_gap == "ffill":
-            return M.eur_prices_fx_ffill(self.priced, self.calendar_prices, self.fx, self.calendar,
-                                         o.start_date, o.end_date)
-        return M.eur_prices(self.priced, self.calendar_prices, self.fx, self.calendar)
+            return materialize(M.eur_prices_fx_ffill(self.priced, self.calendar_prices, self.fx,
+                                                     self.calendar, o.start_date, o.end_date))
+        return materialize(M.eur_prices(self.priced, self.calendar_prices, self.fx, self.calendar))
 
     @cached_property
     def owner_dates(self) -> DataFrame:
@@ -151,12 +152,12 @@ class Valuation:
             fx_days = (M.pair_days(self.fx.where(F.col("fx_ticker") != M.EUR_PAIR), cal)
                        .unionByName(cal.select(F.lit(M.EUR_PAIR).alias("fx_ticker"), "date"))
                        .unionByName(cal.select(F.lit(all_days).alias("fx_ticker"), "date")))
-        return (owner_fx.join(F.broadcast(fx_days), "fx_ticker").select("owner_id", "date").distinct())
+        return materialize(owner_fx.join(F.broadcast(fx_days), "fx_ticker").select("owner_id", "date").distinct())
 
     # -- positions ------------------------------------------------------------
     @cached_property
     def days(self) -> DataFrame:
-        return P.pair_days(self.ledger, self.pairs)
+        return materialize(P.pair_days(self.ledger, self.pairs))
 
     @cached_property
     def trade_dates(self) -> DataFrame:
@@ -168,7 +169,7 @@ class Valuation:
 
     @cached_property
     def effective_dates(self) -> DataFrame:
-        return P.effective_dates(self.trade_dates, self.anchors)
+        return materialize(P.effective_dates(self.trade_dates, self.anchors))
 
     @cached_property
     def trade_date_positions(self) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC day boundaries, adaptive execution with
 # skew-join splitting, and Arrow for the few pandas-backed steps.
@@ -47,3 +48,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     spark.sparkContext.setCheckpointDir(folder)
     spark.conf.set("spark.checkpoint.dir", folder)
     return folder
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the checkpoint folder and read it back.
+
+    Used for intermediate results that several later stages read: without it
+    each reader re-plans and re-runs the whole subplan.  The table lives in the
+    shared checkpoint folder, so a lost executor re-reads it instead of
+    recomputing from the source tables, and later scans of it prune columns
+    and push filters like any Parquet table.
+    """
+    spark = df.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/ledgerlens-{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
