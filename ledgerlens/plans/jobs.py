@@ -414,3 +414,61 @@ def asset_dimension_load(spark: SparkSession, path: str) -> DataFrame:
     from ledgerlens.operators.quality import asset_dimension
     t = load_tables(spark, path)
     return asset_dimension(t.asset_ids, t.asset_info)
+
+
+# -- ingest into the lake ---------------------------------------------------------
+DEFAULT_CUTOFFS = ("2019-01-01T00:00:00", "2022-01-01T00:00:00", "2024-07-01T00:00:00")
+
+
+def ledger_ingest(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Full load of the raw ledger into a clean year-partitioned table, invalid rows quarantined."""
+    from ledgerlens.sources import ingest, lake
+    target = target or lake.lake_folder(spark, "ledger")
+    raw = ingest.read_raw(spark, f"{path.rstrip('/')}/asset_transactions.parquet")
+    return ingest.ingest_ledger(spark, raw, target)
+
+
+def ledger_incremental_merge(spark: SparkSession, path: str, cutoffs=DEFAULT_CUTOFFS,
+                             target: str | None = None) -> DataFrame:
+    """Merge the raw ledger in record-time batches; the end state equals a full load."""
+    from ledgerlens.sources import ingest, lake
+    target = target or lake.lake_folder(spark, "ledger-merge")
+    raw = ingest.read_raw(spark, f"{path.rstrip('/')}/asset_transactions.parquet")
+    return ingest.merge_ledger_batches(spark, raw, target, cutoffs)
+
+
+def quotes_ingest_upsert(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Upsert downloaded bars into a quote table, one bar per ticker and day."""
+    from ledgerlens.sources import ingest, lake
+    target = target or lake.lake_folder(spark, "quotes")
+    raw = ingest.read_raw(spark, f"{path.rstrip('/')}/quotes.parquet", "quotes")
+    return ingest.upsert_quotes(spark, raw, target)
+
+
+def fx_rates_ingest(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Upsert daily rates into a table with one rate per pair and day."""
+    from ledgerlens.sources import ingest, lake
+    target = target or lake.lake_folder(spark, "fx")
+    raw = ingest.read_raw(spark, f"{path.rstrip('/')}/fx_rates.parquet", "fx_rates")
+    return ingest.upsert_fx_rates(spark, raw, target)
+
+
+def database_table_import(spark: SparkSession, path: str, url: str | None = None, table: str = "asset_transactions",
+                          user: str | None = None, password: str | None = None,
+                          target: str | None = None, num_partitions: int = 64) -> DataFrame:
+    """Copy the ledger table into the lake unchanged, repeats kept.
+
+    With ``url`` the rows come from the database over JDBC in parallel ranges
+    of txn_seq; without it the Parquet export of the table under ``path``
+    stands in for the database.
+    """
+    from ledgerlens.sources import database, lake
+    from ledgerlens.sources.ingest import read_raw
+    target = target or lake.lake_folder(spark, "import")
+    if url:
+        src = database.read_table_in_ranges(spark, url, table, user or "", password or "",
+                                            num_partitions=num_partitions)
+    else:
+        src = read_raw(spark, f"{path.rstrip('/')}/{table}.parquet")
+    database.copy_to_lake(src, target)
+    return spark.read.parquet(target).drop("year")
