@@ -472,3 +472,50 @@ def database_table_import(spark: SparkSession, path: str, url: str | None = None
         src = read_raw(spark, f"{path.rstrip('/')}/{table}.parquet")
     database.copy_to_lake(src, target)
     return spark.read.parquet(target).drop("year")
+
+
+# -- SQL, exports and wide views ---------------------------------------------------
+def parameterised_sql(spark: SparkSession, path: str, query: str | None = None, params: dict | None = None) -> DataFrame:
+    """A caller's SELECT with bound parameters; by default trades per owner and asset in the report range."""
+    from ledgerlens.plans.sql import TRADES_IN_RANGE_SQL, run_select
+    if query is None:
+        query = TRADES_IN_RANGE_SQL
+        params = {"start_date": DEFAULT_START, "end_date": DEFAULT_END, **(params or {})}
+    return run_select(spark, path, query, params)
+
+
+def report_export(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
+                  run_id: str = "latest", target: str | None = None) -> DataFrame:
+    """Write each owner's quantity, value and proportion reports as CSV files; return the long rows."""
+    from ledgerlens.operators.exports import export_reports
+    from ledgerlens.sources.lake import lake_folder
+    target = target or lake_folder(spark, "reports")
+    return export_reports(portfolio_report(spark, path, start_date, end_date), target, run_id)
+
+
+def owner_report_wide(spark: SparkSession, path: str, owner_id: int = 10, start_date=DEFAULT_START,
+                      end_date=DEFAULT_END) -> DataFrame:
+    """One owner's three reports as wide tables with a column per asset and a total."""
+    from ledgerlens.operators.exports import long_reports, owner_wide_reports
+    from ledgerlens.operators.quality import asset_labels as labels_of
+    v = valuation(spark, path, start_date, end_date)
+    mine = v.report.where(F.col("owner_id") == owner_id)
+    return owner_wide_reports(long_reports(mine), labels_of(v.active), owner_id)
+
+
+def positions_wide(spark: SparkSession, path: str) -> DataFrame:
+    """Per owner, trade date and ticker: the day's largest running quantity, carried forward.
+
+    Long form (owner_id, date, ticker, asset_id, quantity) over every asset the
+    owner traded that has a ticker, on every date the owner traded; pivot one
+    owner's rows on ticker for the wide table.
+    """
+    from ledgerlens.operators import positions as P
+    t = load_tables(spark, path)
+    ledger = L.clean_ledger(t.transactions)
+    pairs = L.ever_held_assets(ledger, t.asset_ids)
+    days = P.pair_days(ledger, pairs)
+    pos = P.trade_date_positions(days, pairs, "max")
+    return (pos.join(pairs.select("owner_id", "asset_id", F.col("yahoo_ticker").alias("ticker")),
+                     ["owner_id", "asset_id"])
+            .select("owner_id", "date", "ticker", "asset_id", "quantity"))

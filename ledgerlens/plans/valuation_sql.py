@@ -131,3 +131,18 @@ SELECT o.owner_id, o.date, p.asset_id,
          AS quantity
 FROM otd o JOIN pairs p ON p.owner_id = o.owner_id
 """
+
+# The exported long-form reports: a row per report, owner, date and column.
+REPORT_EXPORT_SQL = valuation_ctes() + """
+, fin AS (""" + PORTFOLIO_REPORT_FINAL + """)
+SELECT 'quantities' AS report, owner_id, date, asset_id, name AS "column", CAST(quantity AS DECIMAL(20,2)) AS amount FROM fin
+UNION ALL
+SELECT 'values', owner_id, date, asset_id, name, CAST(value AS DECIMAL(20,2)) FROM fin
+UNION ALL
+SELECT 'proportions', owner_id, date, asset_id, name, CAST(proportion AS DECIMAL(20,2)) FROM fin
+UNION ALL
+SELECT DISTINCT 'values', owner_id, date, CAST(NULL AS BIGINT), 'total', CAST(total AS DECIMAL(20,2)) FROM fin
+UNION ALL
+SELECT DISTINCT 'proportions', owner_id, date, CAST(NULL AS BIGINT), 'total',
+       CASE WHEN total <> 0 THEN CAST(100 AS DECIMAL(20,2)) END FROM fin
+"""

@@ -149,3 +149,36 @@ def _as_ts(value) -> dt.datetime:
     if isinstance(value, dt.date):
         return dt.datetime(value.year, value.month, value.day)
     return dt.datetime.fromisoformat(str(value))
+
+
+# DuckDB forms of the ingested tables, as a full load over the raw tables.
+LEDGER_INGEST_SQL = """
+SELECT event_type, asset_id, owner_id, name, date, quantity,
+       CASE WHEN isnan(price_fx) THEN NULL ELSE price_fx END AS price_fx,
+       CASE WHEN isnan(price_eur) THEN NULL ELSE price_eur END AS price_eur,
+       CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount,
+       txn_seq, recorded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY txn_seq) AS rn FROM asset_transactions
+      WHERE asset_id IS NOT NULL AND owner_id IS NOT NULL AND date IS NOT NULL
+        AND quantity IS NOT NULL AND txn_seq IS NOT NULL AND isfinite(quantity))
+WHERE rn = 1
+"""
+
+QUOTES_UPSERT_SQL = """
+SELECT ticker, date,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+       CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+       CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       volume, fetched_at
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC) AS rn FROM quotes)
+WHERE rn = 1
+"""
+
+FX_RATES_INGEST_SQL = """
+SELECT fx_ticker, date, CASE WHEN isnan(rate) THEN NULL ELSE rate END AS rate
+FROM (SELECT *, row_number() OVER (PARTITION BY fx_ticker, date) AS rn FROM fx_rates)
+WHERE rn = 1
+"""
+
+TABLE_COPY_SQL = "SELECT * FROM asset_transactions"

@@ -12,6 +12,7 @@ from ledgerlens.operators import ledger as ledger_sql
 from ledgerlens.operators import market as market_sql
 from ledgerlens.plans import jobs
 from ledgerlens.plans import valuation_sql as vsql
+from ledgerlens.sources import ingest as ingest_sql
 from tests.frames import assert_same_rows, duck_query
 
 CASES = {
@@ -46,6 +47,12 @@ CASES = {
     "portfolio_totals": (jobs.portfolio_totals, vsql.PORTFOLIO_TOTALS_SQL),
     "portfolio_report": (jobs.portfolio_report, vsql.PORTFOLIO_REPORT_SQL),
     "portfolio_report_ever_held": (jobs.portfolio_report_ever_held, vsql.PORTFOLIO_REPORT_EVER_HELD_SQL),
+    "report_export": (jobs.report_export, vsql.REPORT_EXPORT_SQL),
+    "ledger_ingest": (jobs.ledger_ingest, ingest_sql.LEDGER_INGEST_SQL),
+    "ledger_incremental_merge": (jobs.ledger_incremental_merge, ingest_sql.LEDGER_INGEST_SQL),
+    "quotes_ingest_upsert": (jobs.quotes_ingest_upsert, ingest_sql.QUOTES_UPSERT_SQL),
+    "fx_rates_ingest": (jobs.fx_rates_ingest, ingest_sql.FX_RATES_INGEST_SQL),
+    "database_table_import": (jobs.database_table_import, ingest_sql.TABLE_COPY_SQL),
 }
 
 
