@@ -71,8 +71,8 @@ def test_positions_wide_against_brute_force(spark, data_dir):
     g = got[got["owner_id"] == owner]
     assert len(g) == len(dates) * mine["asset_id"].nunique()
     expected = day_max.reset_index().rename(columns={"run": "want"})
-    expected["date"] = pd.to_datetime(expected["date"])
-    left = g.assign(date=pd.to_datetime(g["date"])).sort_values("date")
+    expected["date"] = pd.to_datetime(expected["date"]).astype("datetime64[ns]")
+    left = g.assign(date=pd.to_datetime(g["date"]).astype("datetime64[ns]")).sort_values("date")
     joined = pd.merge_asof(left, expected.sort_values("date"), on="date", by="asset_id")
     both = joined.dropna(subset=["want"])
     assert joined["want"].isna().eq(joined["quantity"].isna()).all()
