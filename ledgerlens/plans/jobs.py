@@ -519,3 +519,78 @@ def positions_wide(spark: SparkSession, path: str) -> DataFrame:
     return (pos.join(pairs.select("owner_id", "asset_id", F.col("yahoo_ticker").alias("ticker")),
                      ["owner_id", "asset_id"])
             .select("owner_id", "date", "ticker", "asset_id", "quantity"))
+
+
+# -- streaming ----------------------------------------------------------------------
+def _stream_folder(spark: SparkSession, name: str, target: str | None) -> str:
+    from ledgerlens.sources.lake import lake_folder
+    return (target or lake_folder(spark, name)).rstrip("/")
+
+
+def _feed(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    from ledgerlens.streaming.feeds import read_feed
+    return read_feed(spark, f"{path.rstrip('/')}/{table}.parquet", table, max_files_per_trigger)
+
+
+def streaming_net_positions(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Net position per owner and asset kept current from the ledger stream; returns the table."""
+    from ledgerlens.streaming import feeds
+    from ledgerlens.streaming.ledger_streams import net_positions_stream
+    folder = _stream_folder(spark, "stream-positions", target)
+    stream = net_positions_stream(_feed(spark, path, "asset_transactions"))
+    feeds.run_until_caught_up(feeds.start(stream, f"{folder}/_checkpoint", output_mode="update",
+                                          foreach_batch=feeds.changelog_writer(f"{folder}/positions")))
+    current = feeds.read_changelog(spark, f"{folder}/positions", ["owner_id", "asset_id"])
+    return current.select("owner_id", "asset_id", F.col("quantity").cast("double").alias("quantity"),
+                          "trades", "last_recorded_at")
+
+
+def streaming_late_trades(spark: SparkSession, path: str, max_delay_days: int = 30,
+                          target: str | None = None) -> DataFrame:
+    """Entries recorded more than max_delay_days after their trade date, flagged as they arrive."""
+    from ledgerlens.streaming import feeds
+    from ledgerlens.streaming.ledger_streams import late_trades_stream
+    folder = _stream_folder(spark, "stream-late", target)
+    stream = late_trades_stream(_feed(spark, path, "asset_transactions"), max_delay_days)
+    feeds.run_until_caught_up(feeds.start(stream, f"{folder}/_checkpoint", path=f"{folder}/late"))
+    return spark.read.schema(stream.schema).parquet(f"{folder}/late")
+
+
+def streaming_latest_quotes(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Latest usable close per ticker, kept current from the bar stream."""
+    from ledgerlens.streaming import feeds
+    from ledgerlens.streaming.ledger_streams import latest_quotes_stream
+    folder = _stream_folder(spark, "stream-quotes", target)
+    stream = latest_quotes_stream(_feed(spark, path, "quotes"))
+    feeds.run_until_caught_up(feeds.start(stream, f"{folder}/_checkpoint", output_mode="update",
+                                          foreach_batch=feeds.changelog_writer(f"{folder}/latest")))
+    return feeds.read_changelog(spark, f"{folder}/latest", ["ticker"]).select("ticker", "date", "close", "fetched_at")
+
+
+def streaming_daily_trade_totals(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Bought and sold EUR per owner and day, each day closed a week after it ends."""
+    from ledgerlens.streaming import feeds
+    from ledgerlens.streaming import ledger_streams as S
+    folder = _stream_folder(spark, "stream-daily", target)
+    ledger = _feed(spark, path, "asset_transactions")
+    totals = S.daily_trade_totals_stream(ledger)
+    late = S.too_late_stream(ledger)
+    feeds.run_until_caught_up([
+        feeds.start(totals, f"{folder}/_checkpoint/totals", output_mode="update",
+                    foreach_batch=feeds.changelog_writer(f"{folder}/totals")),
+        feeds.start(late, f"{folder}/_checkpoint/late", path=f"{folder}/late"),
+    ])
+    current = feeds.read_changelog(spark, f"{folder}/totals", ["owner_id", "date"])
+    return S.with_late_counts(current, spark.read.schema(late.schema).parquet(f"{folder}/late"))
+
+
+def streaming_daily_valuation(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
+                              target: str | None = None) -> DataFrame:
+    """The daily report kept current from the trade, identifier, bar and rate streams."""
+    from ledgerlens.streaming import feeds
+    from ledgerlens.streaming.valuation_stream import FEEDS, StreamingValuation
+    folder = _stream_folder(spark, "stream-valuation", target)
+    sv = StreamingValuation(spark, folder, start_date, end_date)
+    sources = {name: f"{path.rstrip('/')}/{name}.parquet" for name in FEEDS}
+    feeds.run_until_caught_up(sv.start(sources, f"{folder}/_checkpoint"))
+    return sv.report()

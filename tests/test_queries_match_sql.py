@@ -13,6 +13,7 @@ from ledgerlens.operators import market as market_sql
 from ledgerlens.plans import jobs
 from ledgerlens.plans import valuation_sql as vsql
 from ledgerlens.sources import ingest as ingest_sql
+from ledgerlens.streaming import ledger_streams as stream_sql
 from tests.frames import assert_same_rows, duck_query
 
 CASES = {
@@ -53,6 +54,11 @@ CASES = {
     "quotes_ingest_upsert": (jobs.quotes_ingest_upsert, ingest_sql.QUOTES_UPSERT_SQL),
     "fx_rates_ingest": (jobs.fx_rates_ingest, ingest_sql.FX_RATES_INGEST_SQL),
     "database_table_import": (jobs.database_table_import, ingest_sql.TABLE_COPY_SQL),
+    "streaming_net_positions": (jobs.streaming_net_positions, stream_sql.NET_POSITIONS_STREAM_SQL),
+    "streaming_late_trades": (jobs.streaming_late_trades, stream_sql.LATE_TRADES_SQL),
+    "streaming_latest_quotes": (jobs.streaming_latest_quotes, stream_sql.LATEST_QUOTES_SQL),
+    "streaming_daily_trade_totals": (jobs.streaming_daily_trade_totals, stream_sql.DAILY_TRADE_TOTALS_SQL),
+    "streaming_daily_valuation": (jobs.streaming_daily_valuation, vsql.PORTFOLIO_REPORT_SQL),
 }
 
 
