@@ -594,3 +594,30 @@ def streaming_daily_valuation(spark: SparkSession, path: str, start_date=DEFAULT
     sources = {name: f"{path.rstrip('/')}/{name}.parquet" for name in FEEDS}
     feeds.run_until_caught_up(sv.start(sources, f"{folder}/_checkpoint"))
     return sv.report()
+
+
+# -- return analytics ----------------------------------------------------------------
+def return_correlations(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
+                        min_obs: int = 20) -> DataFrame:
+    """Correlation of owner-date EUR returns between every two priced assets of an owner."""
+    from ledgerlens.operators.returns import return_correlations as rc
+    return rc(valuation(spark, path, start_date, end_date).price_matrix, min_obs)
+
+
+def price_forecast(spark: SparkSession, path: str, horizon: int = 20) -> DataFrame:
+    """Drift forecast of every quoted ticker's closes for the next trading days."""
+    from ledgerlens.operators.returns import price_forecast as pf
+    return pf(M.latest_bars(load_tables(spark, path).quotes), horizon)
+
+
+def asset_return_clusters(spark: SparkSession, path: str, k: int = 4) -> DataFrame:
+    """Assets grouped by similar daily return behaviour (k-means on return features)."""
+    from ledgerlens.operators.indicators import daily_returns
+    from ledgerlens.operators.returns import cluster_assets, return_features
+    from ledgerlens.session import materialize
+    t = load_tables(spark, path)
+    features = materialize(return_features(daily_returns(M.latest_bars(t.quotes))), "return-features")
+    clusters = cluster_assets(features, k)
+    assets = L.usable_assets(t.asset_ids).select("asset_id", "name", F.col("yahoo_ticker").alias("ticker"))
+    return assets.join(clusters, "ticker").select("asset_id", "name", "ticker", "cluster", "n_returns",
+                                                  "mean_return", "volatility", "beta", "market_corr")

@@ -146,3 +146,21 @@ UNION ALL
 SELECT DISTINCT 'proportions', owner_id, date, CAST(NULL AS BIGINT), 'total',
        CASE WHEN total <> 0 THEN CAST(100 AS DECIMAL(20,2)) END FROM fin
 """
+
+# Pairwise return correlations per owner, by a self-join on owner and date.
+RETURN_CORRELATIONS_SQL = valuation_ctes() + """
+, pmx AS (SELECT owner_id, date, asset_id, price_eur FROM priced_held WHERE is_priced),
+rets AS (SELECT owner_id, asset_id, date,
+             CASE WHEN price_eur > 0 AND prev > 0 THEN price_eur / prev - 1 END AS ret
+      FROM (SELECT *, lag(price_eur) OVER (PARTITION BY owner_id, asset_id ORDER BY date) AS prev FROM pmx)),
+held_assets AS (SELECT DISTINCT owner_id, asset_id FROM pmx),
+asset_pairs AS (SELECT x.owner_id, x.asset_id AS asset_a, y.asset_id AS asset_b
+          FROM held_assets x JOIN held_assets y ON x.owner_id = y.owner_id AND x.asset_id < y.asset_id),
+st AS (SELECT x.owner_id, x.asset_id AS asset_a, y.asset_id AS asset_b, COUNT(*) AS n,
+              corr(x.ret, y.ret) AS c, var_pop(x.ret) AS va, var_pop(y.ret) AS vb
+       FROM rets x JOIN rets y ON x.owner_id = y.owner_id AND x.date = y.date AND x.asset_id < y.asset_id
+       WHERE x.ret IS NOT NULL AND y.ret IS NOT NULL GROUP BY 1, 2, 3)
+SELECT p.owner_id, p.asset_a, p.asset_b, coalesce(st.n, 0) AS n,
+       CASE WHEN st.n >= 20 AND st.va > 0 AND st.vb > 0 THEN st.c END AS corr
+FROM asset_pairs p LEFT JOIN st ON st.owner_id = p.owner_id AND st.asset_a = p.asset_a AND st.asset_b = p.asset_b
+"""
