@@ -36,33 +36,43 @@ def owner_date_returns(price_matrix: DataFrame) -> DataFrame:
     return price_matrix.select("owner_id", "asset_id", "date", ret.alias("ret"))
 
 
-def _pair_stats(pdf: pd.DataFrame, min_obs: int) -> pd.DataFrame:
-    owner = int(pdf["owner_id"].iloc[0])
-    bi, bj = int(pdf["_bi"].iloc[0]), int(pdf["_bj"].iloc[0])
-    wide = pdf.pivot_table(index="date", columns="asset_id", values="ret", aggfunc="first", dropna=False)
-    assets = np.array(sorted(pdf["asset_id"].unique()))
-    wide = wide.reindex(columns=assets)
-    x = wide.to_numpy(dtype=float)
-    m = (~np.isnan(x)).astype(float)
-    x0 = np.where(m > 0, x, 0.0)
-    n = m.T @ m
-    sx = x0.T @ m            # sx[a, b]: sum of a's returns on dates where both exist
-    sxx = (x0 * x0).T @ m
-    sxy = x0.T @ x0
-    with np.errstate(invalid="ignore", divide="ignore"):
-        var_a = sxx - sx * sx / n
-        var_b = var_a.T
-        cov = sxy - sx * sx.T / n
-        corr = cov / np.sqrt(var_a * var_b)
-    flat_a = (var_a <= CONSTANT_TOLERANCE * sxx) | (var_a <= 0)
-    bad = (n < min_obs) | flat_a | flat_a.T | ~np.isfinite(corr)
-    corr = np.where(bad, np.nan, np.clip(corr, -1.0, 1.0))
-    block = pdf.drop_duplicates("asset_id").set_index("asset_id")["_block"].reindex(assets).to_numpy()
-    ia, ib = np.triu_indices(len(assets), k=1)
-    keep = ((block[ia] == bi) & (block[ib] == bj)) | ((block[ia] == bj) & (block[ib] == bi))
-    ia, ib = ia[keep], ib[keep]
-    return pd.DataFrame({"owner_id": owner, "asset_a": assets[ia], "asset_b": assets[ib],
-                         "n": n[ia, ib].astype("int64"), "corr": corr[ia, ib]})
+def _pair_stats_fn(min_obs: int):
+    """The per-group function: pairwise-complete correlations of two asset blocks of one owner.
+
+    Built as a closure so it travels to the Python workers by value, without
+    the workers importing this package.
+    """
+    tolerance = CONSTANT_TOLERANCE
+
+    def pair_stats(pdf: pd.DataFrame) -> pd.DataFrame:
+        owner = int(pdf["owner_id"].iloc[0])
+        bi, bj = int(pdf["_bi"].iloc[0]), int(pdf["_bj"].iloc[0])
+        wide = pdf.pivot_table(index="date", columns="asset_id", values="ret", aggfunc="first", dropna=False)
+        assets = np.array(sorted(pdf["asset_id"].unique()))
+        wide = wide.reindex(columns=assets)
+        x = wide.to_numpy(dtype=float)
+        m = (~np.isnan(x)).astype(float)
+        x0 = np.where(m > 0, x, 0.0)
+        n = m.T @ m
+        sx = x0.T @ m            # sx[a, b]: sum of a's returns on dates where both exist
+        sxx = (x0 * x0).T @ m
+        sxy = x0.T @ x0
+        with np.errstate(invalid="ignore", divide="ignore"):
+            var_a = sxx - sx * sx / n
+            var_b = var_a.T
+            cov = sxy - sx * sx.T / n
+            corr = cov / np.sqrt(var_a * var_b)
+        flat_a = (var_a <= tolerance * sxx) | (var_a <= 0)
+        bad = (n < min_obs) | flat_a | flat_a.T | ~np.isfinite(corr)
+        corr = np.where(bad, np.nan, np.clip(corr, -1.0, 1.0))
+        block = pdf.drop_duplicates("asset_id").set_index("asset_id")["_block"].reindex(assets).to_numpy()
+        ia, ib = np.triu_indices(len(assets), k=1)
+        keep = ((block[ia] == bi) & (block[ib] == bj)) | ((block[ia] == bj) & (block[ib] == bi))
+        ia, ib = ia[keep], ib[keep]
+        return pd.DataFrame({"owner_id": owner, "asset_a": assets[ia], "asset_b": assets[ib],
+                             "n": n[ia, ib].astype("int64"), "corr": corr[ia, ib]})
+
+    return pair_stats
 
 
 def return_correlations(price_matrix: DataFrame, min_obs: int = 20, block_size: int = DEFAULT_BLOCK) -> DataFrame:
@@ -76,7 +86,7 @@ def return_correlations(price_matrix: DataFrame, min_obs: int = 20, block_size:
               .select("owner_id", "asset_id", "date", "ret", "_block",
                       F.least("_block", "_other").alias("_bi"), F.greatest("_block", "_other").alias("_bj")))
     return (spread.groupBy("owner_id", "_bi", "_bj")
-            .applyInPandas(lambda pdf: _pair_stats(pdf, min_obs), CORR_SCHEMA))
+            .applyInPandas(_pair_stats_fn(min_obs), CORR_SCHEMA))
 
 
 # -- forecasts -----------------------------------------------------------------
