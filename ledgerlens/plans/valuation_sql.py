@@ -164,3 +164,83 @@ SELECT p.owner_id, p.asset_a, p.asset_b, coalesce(st.n, 0) AS n,
        CASE WHEN st.n >= 20 AND st.va > 0 AND st.vb > 0 THEN st.c END AS corr
 FROM asset_pairs p LEFT JOIN st ON st.owner_id = p.owner_id AND st.asset_a = p.asset_a AND st.asset_b = p.asset_b
 """
+
+# -- analytics over the report and the bars ------------------------------------------
+_FIN = ", fin AS (" + PORTFOLIO_REPORT_FINAL + ")\n, tot AS (SELECT DISTINCT owner_id, date, total FROM fin)\n"
+
+MAX_DRAWDOWN_SQL = valuation_ctes() + _FIN + """
+, pk AS (SELECT *, max(total) OVER (PARTITION BY owner_id ORDER BY date ROWS UNBOUNDED PRECEDING) AS peak FROM tot),
+dd AS (SELECT *, CASE WHEN peak > 0 THEN (peak - total) / peak ELSE 0 END AS dd FROM pk),
+worst AS (SELECT owner_id, max(dd) AS mdd FROM dd GROUP BY owner_id),
+trough AS (SELECT d.owner_id, min(d.date) AS trough_date FROM dd d JOIN worst w ON w.owner_id = d.owner_id
+           WHERE w.mdd > 0 AND d.dd = w.mdd GROUP BY 1),
+peak_day AS (SELECT t.owner_id, min(d.date) AS peak_date
+             FROM trough t JOIN dd tp ON tp.owner_id = t.owner_id AND tp.date = t.trough_date
+             JOIN dd d ON d.owner_id = t.owner_id AND d.date <= t.trough_date AND d.total = tp.peak GROUP BY 1)
+SELECT w.owner_id, w.mdd AS max_drawdown, p.peak_date, t.trough_date
+FROM worst w LEFT JOIN trough t ON t.owner_id = w.owner_id LEFT JOIN peak_day p ON p.owner_id = w.owner_id
+"""
+
+OWNER_CONCENTRATION_SQL = valuation_ctes() + _FIN + """
+SELECT owner_id, date, count(*) FILTER (WHERE value > 0) AS positions,
+       CASE WHEN max(total) = 0 THEN NULL
+            ELSE sum(CASE WHEN value IS NOT NULL THEN (value / total) * (value / total) END) END AS hhi
+FROM fin GROUP BY owner_id, date
+"""
+
+TOP_HOLDINGS_SQL = valuation_ctes() + _FIN + """
+, last_day AS (SELECT owner_id, max(date) AS date FROM od GROUP BY owner_id)
+SELECT owner_id, date, CAST(rnk AS INTEGER) AS rank, asset_id, name, value, proportion
+FROM (SELECT f.*, row_number() OVER (PARTITION BY f.owner_id ORDER BY f.value DESC, f.asset_id) AS rnk
+      FROM fin f JOIN last_day l ON l.owner_id = f.owner_id AND l.date = f.date WHERE f.value IS NOT NULL)
+WHERE rnk <= 10
+"""
+
+PORTFOLIO_DAILY_RETURNS_SQL = valuation_ctes() + _FIN + """
+SELECT owner_id, date, prev_total, total, total - prev_total AS change,
+       CASE WHEN prev_total = 0 THEN NULL ELSE (total - prev_total) / prev_total * 100 END AS pct_change
+FROM (SELECT *, lag(total) OVER (PARTITION BY owner_id ORDER BY date) AS prev_total FROM tot)
+WHERE prev_total IS NOT NULL
+"""
+
+MOVING_AVERAGES_SQL = f"""
+WITH b AS ({LATEST_BARS_SQL}),
+w AS (SELECT ticker, date, row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn,
+             avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS 19 PRECEDING) AS a20,
+             count(close) OVER (PARTITION BY ticker ORDER BY date ROWS 19 PRECEDING) AS c20,
+             avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS 49 PRECEDING) AS a50,
+             count(close) OVER (PARTITION BY ticker ORDER BY date ROWS 49 PRECEDING) AS c50,
+             avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS 199 PRECEDING) AS a200,
+             count(close) OVER (PARTITION BY ticker ORDER BY date ROWS 199 PRECEDING) AS c200
+      FROM b)
+SELECT ticker, date, 20 AS period, CASE WHEN rn >= 20 AND c20 = 20 THEN a20 END AS ma FROM w
+UNION ALL SELECT ticker, date, 50, CASE WHEN rn >= 50 AND c50 = 50 THEN a50 END FROM w
+UNION ALL SELECT ticker, date, 200, CASE WHEN rn >= 200 AND c200 = 200 THEN a200 END FROM w
+"""
+
+ASSET_DAILY_RETURNS_SQL = f"""
+WITH b AS ({LATEST_BARS_SQL}),
+u AS (SELECT ticker, date, close,
+             lag(date) OVER (PARTITION BY ticker ORDER BY date) AS prev_date,
+             lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev_close
+      FROM b WHERE close IS NOT NULL)
+SELECT ticker, date, prev_date, close, prev_close,
+       CASE WHEN prev_close = 0 THEN NULL ELSE close / prev_close - 1 END AS ret
+FROM u WHERE prev_date IS NOT NULL
+"""
+
+ROLLING_VOLATILITY_SQL = f"""
+WITH r AS ({ASSET_DAILY_RETURNS_SQL}),
+w AS (SELECT ticker, date, row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn,
+             stddev_samp(ret) OVER (PARTITION BY ticker ORDER BY date ROWS 19 PRECEDING) AS sd
+      FROM r WHERE ret IS NOT NULL)
+SELECT ticker, date, CASE WHEN rn >= 20 THEN sd END AS vol FROM w
+"""
+
+TRADE_PRICE_OUTLIERS_SQL = f"""
+WITH l AS ({CLEAN_LEDGER_SQL}), b AS ({LATEST_BARS_SQL})
+SELECT l.txn_seq, l.owner_id, l.asset_id, l.date, l.price_fx, b.close, l.price_fx / b.close - 1 AS deviation
+FROM l JOIN asset_ids i ON i.asset_id = l.asset_id
+JOIN b ON b.ticker = i.yahoo_ticker AND b.date = l.date
+WHERE l.price_fx > 0 AND b.close > 0 AND abs(l.price_fx / b.close - 1) > 0.10
+"""

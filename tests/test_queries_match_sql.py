@@ -49,6 +49,14 @@ CASES = {
     "portfolio_report": (jobs.portfolio_report, vsql.PORTFOLIO_REPORT_SQL),
     "portfolio_report_ever_held": (jobs.portfolio_report_ever_held, vsql.PORTFOLIO_REPORT_EVER_HELD_SQL),
     "report_export": (jobs.report_export, vsql.REPORT_EXPORT_SQL),
+    "max_drawdown": (jobs.max_drawdown, vsql.MAX_DRAWDOWN_SQL),
+    "owner_concentration": (jobs.owner_concentration, vsql.OWNER_CONCENTRATION_SQL),
+    "top_holdings": (jobs.top_holdings, vsql.TOP_HOLDINGS_SQL),
+    "portfolio_daily_returns": (jobs.portfolio_daily_returns, vsql.PORTFOLIO_DAILY_RETURNS_SQL),
+    "moving_averages": (jobs.moving_averages, vsql.MOVING_AVERAGES_SQL),
+    "asset_daily_returns": (jobs.asset_daily_returns, vsql.ASSET_DAILY_RETURNS_SQL),
+    "rolling_volatility": (jobs.rolling_volatility, vsql.ROLLING_VOLATILITY_SQL),
+    "trade_price_outliers": (jobs.trade_price_outliers, vsql.TRADE_PRICE_OUTLIERS_SQL),
     "ledger_ingest": (jobs.ledger_ingest, ingest_sql.LEDGER_INGEST_SQL),
     "ledger_incremental_merge": (jobs.ledger_incremental_merge, ingest_sql.LEDGER_INGEST_SQL),
     "quotes_ingest_upsert": (jobs.quotes_ingest_upsert, ingest_sql.QUOTES_UPSERT_SQL),
