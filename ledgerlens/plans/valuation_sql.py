@@ -5,8 +5,8 @@ the Spark plan uses, so that comparing the two checks the plan.  Views are
 the six input tables under their own names.
 """
 
-from ledgerlens.operators.ledger import CLEAN_LEDGER_SQL
-from ledgerlens.operators.market import LATEST_BARS_SQL
+from ledgerlens.operators.ledger import ACTIVE_ASSETS_SQL, CLEAN_LEDGER_SQL
+from ledgerlens.operators.market import LATEST_BARS_SQL, trading_calendar_sql
 
 
 def valuation_ctes(start: str = "2025-01-01", end: str = "2026-07-01", universe: str = "active") -> str:
@@ -244,3 +244,74 @@ FROM l JOIN asset_ids i ON i.asset_id = l.asset_id
 JOIN b ON b.ticker = i.yahoo_ticker AND b.date = l.date
 WHERE l.price_fx > 0 AND b.close > 0 AND abs(l.price_fx / b.close - 1) > 0.10
 """
+
+PORTFOLIO_VALUES_SQL = valuation_ctes() + _FIN + "SELECT owner_id, date, asset_id, value, total FROM fin"
+PORTFOLIO_PROPORTIONS_SQL = valuation_ctes() + _FIN + "SELECT owner_id, date, asset_id, proportion FROM fin"
+
+_ACTIVE_TICKERS = f"SELECT DISTINCT yahoo_ticker FROM ({ACTIVE_ASSETS_SQL})"
+
+SCAN_CLOSES_SQL = f"""
+WITH a AS ({_ACTIVE_TICKERS}), b AS ({LATEST_BARS_SQL})
+SELECT b.ticker, b.date, b.close FROM b JOIN a ON a.yahoo_ticker = b.ticker
+WHERE b.date >= DATE '2025-01-01' AND b.date < DATE '2026-07-01'
+"""
+
+SCAN_OHLCV_SQL = f"""
+WITH a AS ({_ACTIVE_TICKERS}), b AS ({LATEST_BARS_SQL})
+SELECT b.ticker, b.date, b.open, b.high, b.low, b.close, b.volume FROM b JOIN a ON a.yahoo_ticker = b.ticker
+WHERE b.date >= DATE '2025-01-01' AND b.date < DATE '2026-07-01'
+"""
+
+FX_GAPS_SQL = f"""
+WITH cal AS ({trading_calendar_sql("2025-01-01", "2026-07-01")}),
+fx_pairs AS (SELECT DISTINCT fx_ticker FROM fx_rates),
+st AS (SELECT fx_ticker, date, count(*) FILTER (WHERE rate IS NOT NULL AND NOT isnan(rate)) AS ok
+       FROM fx_rates GROUP BY 1, 2)
+SELECT p.fx_ticker, c.date, CASE WHEN st.fx_ticker IS NULL THEN 'missing' ELSE 'null_rate' END AS kind
+FROM fx_pairs p CROSS JOIN cal c LEFT JOIN st ON st.fx_ticker = p.fx_ticker AND st.date = c.date
+WHERE st.fx_ticker IS NULL OR st.ok = 0
+"""
+
+STALE_QUOTES_SQL = f"""
+WITH a AS ({_ACTIVE_TICKERS}),
+q AS (SELECT ticker, max(date) AS d FROM quotes
+      WHERE close IS NOT NULL AND NOT isnan(close) AND date <= DATE '2026-06-30' GROUP BY ticker)
+SELECT a.yahoo_ticker, q.d AS last_close_date, CAST(DATE '2026-06-30' - q.d AS INTEGER) AS age_days,
+       q.d IS NULL OR (DATE '2026-06-30' - q.d) > 5 AS stale
+FROM a LEFT JOIN q ON q.ticker = a.yahoo_ticker
+"""
+
+FX_RATE_LOOKUP_SQL = f"""
+WITH l AS ({CLEAN_LEDGER_SQL}),
+req AS (SELECT DISTINCT i.yahoo_fx_ticker AS fx_ticker, l.date FROM l JOIN asset_ids i ON i.asset_id = l.asset_id
+        WHERE i.yahoo_fx_ticker IS NOT NULL AND i.yahoo_fx_ticker <> 'EUREUR=X'),
+r AS (SELECT fx_ticker, date, any_value(rate) AS rate FROM fx_rates GROUP BY 1, 2)
+SELECT req.fx_ticker, req.date,
+       CASE WHEN r.rate IS NULL OR isnan(r.rate) OR r.rate = 0 THEN NULL
+            WHEN req.fx_ticker = 'EURUSD=X' THEN 1 / r.rate ELSE r.rate END AS rate
+FROM req LEFT JOIN r ON r.fx_ticker = req.fx_ticker AND r.date = req.date
+"""
+
+ALLOCATION_BY_CURRENCY_SQL = valuation_ctes() + _FIN + """
+SELECT owner_id, date, currency, value,
+       CASE WHEN total = 0 THEN NULL ELSE round(value / total * 100 * 100, 0) / 100 END AS share
+FROM (SELECT f.owner_id, f.date, coalesce(substr(i.yahoo_fx_ticker, 4, 3), 'unknown') AS currency,
+             sum(f.value) AS value, max(f.total) AS total
+      FROM fin f JOIN asset_ids i ON i.asset_id = f.asset_id GROUP BY 1, 2, 3)
+"""
+
+ALLOCATION_BY_CATEGORY_SQL = valuation_ctes() + _FIN + """
+, info_values AS (SELECT asset_id, 'instrument' AS dimension, lower(trim(instrument)) AS v FROM asset_info
+                  UNION ALL SELECT asset_id, 'geographical_area', lower(trim(geographical_area)) FROM asset_info
+                  UNION ALL SELECT asset_id, 'industry', lower(trim(industry)) FROM asset_info),
+cats AS (SELECT asset_id, dimension,
+                CASE WHEN count(*) = count(v) AND min(v) = max(v) THEN min(v) ELSE 'unknown' END AS category
+         FROM info_values GROUP BY 1, 2),
+dims AS (SELECT * FROM (VALUES ('instrument'), ('geographical_area'), ('industry')) t(dimension))
+SELECT owner_id, date, dimension, category, value,
+       CASE WHEN total = 0 THEN NULL ELSE round(value / total * 100 * 100, 0) / 100 END AS share
+FROM (SELECT f.owner_id, f.date, d.dimension, coalesce(c.category, 'unknown') AS category,
+             coalesce(sum(f.value), 0) AS value, max(f.total) AS total
+      FROM fin f CROSS JOIN dims d LEFT JOIN cats c ON c.asset_id = f.asset_id AND c.dimension = d.dimension
+      GROUP BY 1, 2, 3, 4)
+"""

@@ -49,6 +49,15 @@ CASES = {
     "portfolio_report": (jobs.portfolio_report, vsql.PORTFOLIO_REPORT_SQL),
     "portfolio_report_ever_held": (jobs.portfolio_report_ever_held, vsql.PORTFOLIO_REPORT_EVER_HELD_SQL),
     "report_export": (jobs.report_export, vsql.REPORT_EXPORT_SQL),
+    "allocation_by_category": (jobs.allocation_by_category, vsql.ALLOCATION_BY_CATEGORY_SQL),
+    "portfolio_values": (jobs.portfolio_values, vsql.PORTFOLIO_VALUES_SQL),
+    "portfolio_proportions": (jobs.portfolio_proportions, vsql.PORTFOLIO_PROPORTIONS_SQL),
+    "scan_closes": (jobs.scan_closes, vsql.SCAN_CLOSES_SQL),
+    "scan_ohlcv": (jobs.scan_ohlcv, vsql.SCAN_OHLCV_SQL),
+    "fx_gaps": (jobs.fx_gaps, vsql.FX_GAPS_SQL),
+    "stale_quotes": (jobs.stale_quotes, vsql.STALE_QUOTES_SQL),
+    "fx_rate_lookup": (jobs.fx_rate_lookup, vsql.FX_RATE_LOOKUP_SQL),
+    "allocation_by_currency": (jobs.allocation_by_currency, vsql.ALLOCATION_BY_CURRENCY_SQL),
     "max_drawdown": (jobs.max_drawdown, vsql.MAX_DRAWDOWN_SQL),
     "owner_concentration": (jobs.owner_concentration, vsql.OWNER_CONCENTRATION_SQL),
     "top_holdings": (jobs.top_holdings, vsql.TOP_HOLDINGS_SQL),
