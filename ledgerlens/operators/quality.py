@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import safe_div
+from ledgerlens.operators.ledger import ACTIVE_ASSETS_SQL
 
 # Trade labels (trimmed, upper-cased) that promise a purchase or a sale; a
 # quantity of the other sign contradicts them.
@@ -89,3 +90,44 @@ def asset_dimension(asset_ids: DataFrame, asset_info: DataFrame) -> DataFrame:
     return df.select("asset_id", "name", "yahoo_ticker", "yahoo_fx_ticker", "isin",
                      *[F.when(F.col(f"_lo_{a}") == F.col(f"_hi_{a}"), F.col(f"_lo_{a}")).alias(a) for a in attrs],
                      F.coalesce("info_rows", F.lit(0)).cast("long").alias("info_rows"))
+
+
+# DuckDB forms of the checks above, used as test oracles.
+LEDGER_VALIDATION_ISSUES_SQL = """
+WITH once AS (SELECT *, row_number() OVER (PARTITION BY txn_seq) AS rn,
+                     count(*) OVER (PARTITION BY txn_seq) AS copies FROM asset_transactions),
+l AS (SELECT *, upper(trim(event_type)) AS ev FROM once WHERE rn = 1)
+SELECT txn_seq, owner_id, asset_id, date, 'repeated_entry' AS rule FROM l WHERE copies > 1
+UNION ALL SELECT txn_seq, owner_id, asset_id, date, 'null_event_type' FROM l WHERE event_type IS NULL
+UNION ALL SELECT txn_seq, owner_id, asset_id, date, 'sign_mismatch' FROM l
+  WHERE (ev IN ('BUY', 'KÖP', 'SUBSCRIPTION', 'TRANSFER_IN') AND quantity < 0)
+     OR (ev IN ('SELL', 'SÄLJ', 'REDEMPTION', 'TRANSFER_OUT') AND quantity > 0)
+UNION ALL SELECT txn_seq, owner_id, asset_id, date, 'missing_price' FROM l
+  WHERE price_fx IS NULL OR isnan(price_fx) OR price_eur IS NULL OR isnan(price_eur)
+UNION ALL SELECT txn_seq, owner_id, asset_id, date, 'zero_quantity' FROM l WHERE quantity = 0
+UNION ALL SELECT txn_seq, owner_id, asset_id, date, 'weekend_trade' FROM l WHERE dayofweek(date) IN (0, 6)
+UNION ALL SELECT txn_seq, owner_id, asset_id, date, 'unknown_asset' FROM l
+  WHERE asset_id NOT IN (SELECT asset_id FROM asset_ids)
+UNION ALL SELECT txn_seq, owner_id, asset_id, date, 'late_entry' FROM l
+  WHERE recorded_at > CAST(date AS TIMESTAMP) + INTERVAL 30 DAY
+"""
+
+OWNERSHIP_RECONCILIATION_SQL = f"""
+WITH held AS (SELECT owner_id, asset_id FROM ({ACTIVE_ASSETS_SQL})),
+reg AS (SELECT owner_id, asset_id, count(*) AS n
+        FROM (SELECT DISTINCT owner_id, asset_id, bank, account FROM asset_owner) GROUP BY 1, 2)
+SELECT coalesce(h.owner_id, r.owner_id) AS owner_id, coalesce(h.asset_id, r.asset_id) AS asset_id,
+       CASE WHEN r.n IS NULL THEN 'unregistered' WHEN h.owner_id IS NULL THEN 'registered_not_held'
+            ELSE 'multiple_registrations' END AS status,
+       coalesce(r.n, 0) AS registrations
+FROM held h FULL OUTER JOIN reg r ON h.owner_id = r.owner_id AND h.asset_id = r.asset_id
+WHERE r.n IS NULL OR h.owner_id IS NULL OR r.n > 1
+"""
+
+ASSET_LABELS_SQL = f"""
+SELECT owner_id, asset_id, yahoo_ticker,
+       CASE WHEN name IS NULL THEN '[' || asset_id || ']'
+            WHEN count(*) OVER (PARTITION BY owner_id, name) > 1 THEN name || ' [' || asset_id || ']'
+            ELSE name END AS label
+FROM ({ACTIVE_ASSETS_SQL})
+"""

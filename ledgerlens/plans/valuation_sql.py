@@ -315,3 +315,10 @@ FROM (SELECT f.owner_id, f.date, d.dimension, coalesce(c.category, 'unknown') AS
       FROM fin f CROSS JOIN dims d LEFT JOIN cats c ON c.asset_id = f.asset_id AND c.dimension = d.dimension
       GROUP BY 1, 2, 3, 4)
 """
+
+MONTHLY_SNAPSHOTS_SQL = valuation_ctes() + _FIN + """
+, month_end AS (SELECT owner_id, max(date) AS date FROM od GROUP BY owner_id, date_trunc('month', date))
+SELECT f.owner_id, CAST(date_trunc('month', f.date) AS DATE) AS month, f.date, f.asset_id,
+       f.quantity, f.value, f.proportion
+FROM fin f JOIN month_end m ON m.owner_id = f.owner_id AND m.date = f.date
+"""

@@ -10,6 +10,7 @@ import pytest
 
 from ledgerlens.operators import ledger as ledger_sql
 from ledgerlens.operators import market as market_sql
+from ledgerlens.operators import quality as quality_sql
 from ledgerlens.plans import jobs
 from ledgerlens.plans import valuation_sql as vsql
 from ledgerlens.sources import ingest as ingest_sql
@@ -49,6 +50,10 @@ CASES = {
     "portfolio_report": (jobs.portfolio_report, vsql.PORTFOLIO_REPORT_SQL),
     "portfolio_report_ever_held": (jobs.portfolio_report_ever_held, vsql.PORTFOLIO_REPORT_EVER_HELD_SQL),
     "report_export": (jobs.report_export, vsql.REPORT_EXPORT_SQL),
+    "monthly_snapshots": (jobs.monthly_snapshots, vsql.MONTHLY_SNAPSHOTS_SQL),
+    "ledger_validation_issues": (jobs.ledger_validation_issues, quality_sql.LEDGER_VALIDATION_ISSUES_SQL),
+    "ownership_reconciliation": (jobs.ownership_reconciliation, quality_sql.OWNERSHIP_RECONCILIATION_SQL),
+    "asset_labels": (jobs.asset_labels, quality_sql.ASSET_LABELS_SQL),
     "allocation_by_category": (jobs.allocation_by_category, vsql.ALLOCATION_BY_CATEGORY_SQL),
     "portfolio_values": (jobs.portfolio_values, vsql.PORTFOLIO_VALUES_SQL),
     "portfolio_proportions": (jobs.portfolio_proportions, vsql.PORTFOLIO_PROPORTIONS_SQL),
