@@ -131,3 +131,14 @@ SELECT owner_id, asset_id, yahoo_ticker,
             ELSE name END AS label
 FROM ({ACTIVE_ASSETS_SQL})
 """
+
+ASSET_DIMENSION_LOAD_SQL = """
+SELECT i.asset_id, i.name, i.yahoo_ticker, i.yahoo_fx_ticker, i.isin,
+       CASE WHEN count(DISTINCT f.currency) = 1 THEN min(f.currency) END AS currency,
+       CASE WHEN count(DISTINCT f.instrument) = 1 THEN min(f.instrument) END AS instrument,
+       CASE WHEN count(DISTINCT f.geographical_area) = 1 THEN min(f.geographical_area) END AS geographical_area,
+       CASE WHEN count(DISTINCT f.industry) = 1 THEN min(f.industry) END AS industry,
+       count(f.asset_id) AS info_rows
+FROM asset_ids i LEFT JOIN asset_info f ON f.asset_id = i.asset_id
+GROUP BY i.asset_id, i.name, i.yahoo_ticker, i.yahoo_fx_ticker, i.isin
+"""

@@ -322,3 +322,40 @@ SELECT f.owner_id, CAST(date_trunc('month', f.date) AS DATE) AS month, f.date, f
        f.quantity, f.value, f.proportion
 FROM fin f JOIN month_end m ON m.owner_id = f.owner_id AND m.date = f.date
 """
+
+DAILY_HOLDINGS_ASOF_SQL = valuation_ctes() + """
+SELECT g.owner_id, g.date, g.asset_id,
+       round(coalesce(CAST((SELECT sum(CAST(l.quantity AS DECIMAL(28,8))) FROM ledger l
+                            WHERE l.owner_id = g.owner_id AND l.asset_id = g.asset_id AND l.date <= g.date)
+                           AS DOUBLE), 0) * 100, 0) / 100 AS quantity
+FROM grid g
+"""
+
+EUR_PRICES_FX_FFILL_SQL = valuation_ctes() + """
+, fxok AS (SELECT fx_ticker, date, rate FROM fx WHERE rate IS NOT NULL)
+SELECT s.yahoo_ticker, s.yahoo_fx_ticker, cp.date,
+       CASE WHEN s.yahoo_fx_ticker = 'EUREUR=X' THEN cp.close
+            ELSE coalesce(cp.close / nullif((SELECT arg_max(f.rate, f.date) FROM fxok f
+                                             WHERE f.fx_ticker = s.yahoo_fx_ticker AND f.date <= cp.date), 0), 0)
+       END AS price_eur
+FROM series s JOIN calp cp ON cp.yahoo_ticker = s.yahoo_ticker
+"""
+
+CHART_SERIES_SQL = f"""
+WITH a AS ({ACTIVE_ASSETS_SQL}), b AS ({LATEST_BARS_SQL}),
+r AS (SELECT * FROM b WHERE date >= DATE '2025-01-01' AND date < DATE '2026-07-01'
+        AND ticker IN (SELECT yahoo_ticker FROM a)),
+w AS (SELECT ticker, date, close, row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn,
+             avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS 19 PRECEDING) AS a20,
+             count(close) OVER (PARTITION BY ticker ORDER BY date ROWS 19 PRECEDING) AS c20,
+             avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS 49 PRECEDING) AS a50,
+             count(close) OVER (PARTITION BY ticker ORDER BY date ROWS 49 PRECEDING) AS c50,
+             avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS 199 PRECEDING) AS a200,
+             count(close) OVER (PARTITION BY ticker ORDER BY date ROWS 199 PRECEDING) AS c200
+      FROM r),
+s AS (SELECT ticker, date, 'Close' AS series, close AS value FROM w
+      UNION ALL SELECT ticker, date, 'MA20', CASE WHEN rn >= 20 AND c20 = 20 THEN a20 END FROM w
+      UNION ALL SELECT ticker, date, 'MA50', CASE WHEN rn >= 50 AND c50 = 50 THEN a50 END FROM w
+      UNION ALL SELECT ticker, date, 'MA200', CASE WHEN rn >= 200 AND c200 = 200 THEN a200 END FROM w)
+SELECT a.owner_id, a.asset_id, a.name, s.date, s.series, s.value FROM a JOIN s ON s.ticker = a.yahoo_ticker
+"""

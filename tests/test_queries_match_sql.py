@@ -50,6 +50,10 @@ CASES = {
     "portfolio_report": (jobs.portfolio_report, vsql.PORTFOLIO_REPORT_SQL),
     "portfolio_report_ever_held": (jobs.portfolio_report_ever_held, vsql.PORTFOLIO_REPORT_EVER_HELD_SQL),
     "report_export": (jobs.report_export, vsql.REPORT_EXPORT_SQL),
+    "daily_holdings_asof": (jobs.daily_holdings_asof, vsql.DAILY_HOLDINGS_ASOF_SQL),
+    "eur_prices_fx_ffill": (jobs.eur_prices_fx_ffill, vsql.EUR_PRICES_FX_FFILL_SQL),
+    "chart_series": (jobs.chart_series, vsql.CHART_SERIES_SQL),
+    "asset_dimension_load": (jobs.asset_dimension_load, quality_sql.ASSET_DIMENSION_LOAD_SQL),
     "monthly_snapshots": (jobs.monthly_snapshots, vsql.MONTHLY_SNAPSHOTS_SQL),
     "ledger_validation_issues": (jobs.ledger_validation_issues, quality_sql.LEDGER_VALIDATION_ISSUES_SQL),
     "ownership_reconciliation": (jobs.ownership_reconciliation, quality_sql.OWNERSHIP_RECONCILIATION_SQL),
