@@ -19,17 +19,22 @@ MAX_NULL_RATIO = 0.80
 BAR_COLUMNS = ("open", "high", "low", "close", "volume", "fetched_at")
 
 
-def latest_bars(quotes: DataFrame) -> DataFrame:
+def latest_bars(quotes: DataFrame, columns=BAR_COLUMNS) -> DataFrame:
     """One bar per (ticker, date): the latest download, NaN prices read as null.
 
+    ``columns`` picks the bar columns to keep (all by default); the scan reads
+    only those plus ticker, date and fetched_at, since the columns travel
+    together through the aggregate and Parquet pruning cannot see inside it.
     ``max_by`` is a partial aggregate, so repeated downloads of one bar collapse
     before the shuffle.
     """
-    bar = F.struct(*[F.col(c) for c in BAR_COLUMNS])
+    columns = [c for c in BAR_COLUMNS if c in set(columns) | {"fetched_at"}]
+    bar = F.struct(*[F.col(c) for c in columns])
     df = (quotes.groupBy("ticker", "date").agg(F.max_by(bar, "fetched_at").alias("_b"))
-          .select("ticker", "date", *[F.col(f"_b.{c}").alias(c) for c in BAR_COLUMNS]))
+          .select("ticker", "date", *[F.col(f"_b.{c}").alias(c) for c in columns]))
     for c in ("open", "high", "low", "close"):
-        df = df.withColumn(c, nan_to_null(c))
+        if c in columns:
+            df = df.withColumn(c, nan_to_null(c))
     return df
 
 

@@ -172,7 +172,7 @@ def scan_closes(spark: SparkSession, path: str, start_date=DEFAULT_START, end_da
 def scan_ohlcv(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """Full bars of the active tickers in range."""
     v = valuation(spark, path, start_date, end_date)
-    return M.scan_ohlcv(v.bars, v.active, start_date, end_date)
+    return M.scan_ohlcv(v.full_bars, v.active, start_date, end_date)
 
 
 def stale_quotes(spark: SparkSession, path: str, as_of=dt.date(2026, 6, 30), max_age_days: int = 5) -> DataFrame:
@@ -267,19 +267,19 @@ def portfolio_report_accurate(spark: SparkSession, path: str, start_date=DEFAULT
 def moving_averages(spark: SparkSession, path: str, periods=(20, 50, 200)) -> DataFrame:
     """Trailing means of closes over 20, 50 and 200 bars, full history."""
     from ledgerlens.operators.indicators import moving_averages as ma
-    return ma(M.latest_bars(load_tables(spark, path).quotes), periods)
+    return ma(M.latest_bars(load_tables(spark, path).quotes, ("close",)), periods)
 
 
 def exponential_moving_averages(spark: SparkSession, path: str, periods=(20, 50, 200)) -> DataFrame:
     """EMAs of usable closes over 20, 50 and 200 bars."""
     from ledgerlens.operators.indicators import exponential_moving_averages as ema
-    return ema(M.latest_bars(load_tables(spark, path).quotes), periods)
+    return ema(M.latest_bars(load_tables(spark, path).quotes, ("close",)), periods)
 
 
 def asset_daily_returns(spark: SparkSession, path: str) -> DataFrame:
     """Close-to-close returns of every ticker over its full history."""
     from ledgerlens.operators.indicators import daily_returns
-    return daily_returns(M.latest_bars(load_tables(spark, path).quotes))
+    return daily_returns(M.latest_bars(load_tables(spark, path).quotes, ("close",)))
 
 
 def rolling_volatility(spark: SparkSession, path: str, n: int = 20) -> DataFrame:
@@ -399,7 +399,7 @@ def trade_price_outliers(spark: SparkSession, path: str, threshold: float = 0.10
     """Trades priced far from the same day's close."""
     from ledgerlens.operators.quality import trade_price_outliers as tpo
     t = load_tables(spark, path)
-    return tpo(L.clean_ledger(t.transactions), t.asset_ids, M.latest_bars(t.quotes), threshold)
+    return tpo(L.clean_ledger(t.transactions), t.asset_ids, M.latest_bars(t.quotes, ("close",)), threshold)
 
 
 def asset_labels(spark: SparkSession, path: str) -> DataFrame:
@@ -607,7 +607,7 @@ def return_correlations(spark: SparkSession, path: str, start_date=DEFAULT_START
 def price_forecast(spark: SparkSession, path: str, horizon: int = 20) -> DataFrame:
     """Drift forecast of every quoted ticker's closes for the next trading days."""
     from ledgerlens.operators.returns import price_forecast as pf
-    return pf(M.latest_bars(load_tables(spark, path).quotes), horizon)
+    return pf(M.latest_bars(load_tables(spark, path).quotes, ("close",)), horizon)
 
 
 def asset_return_clusters(spark: SparkSession, path: str, k: int = 4) -> DataFrame:
@@ -616,7 +616,8 @@ def asset_return_clusters(spark: SparkSession, path: str, k: int = 4) -> DataFra
     from ledgerlens.operators.returns import cluster_assets, return_features
     from ledgerlens.session import materialize
     t = load_tables(spark, path)
-    features = materialize(return_features(daily_returns(M.latest_bars(t.quotes))), "return-features")
+    features = materialize(return_features(daily_returns(M.latest_bars(t.quotes, ("close",)))),
+                           "return-features")
     clusters = cluster_assets(features, k)
     assets = L.usable_assets(t.asset_ids).select("asset_id", "name", F.col("yahoo_ticker").alias("ticker"))
     return assets.join(clusters, "ticker").select("asset_id", "name", "ticker", "cluster", "n_returns",

@@ -79,6 +79,11 @@ class Valuation:
 
     @cached_property
     def bars(self) -> DataFrame:
+        return M.latest_bars(self.tables.quotes, ("close",))
+
+    @cached_property
+    def full_bars(self) -> DataFrame:
+        """Latest bars with every column, for scans that return whole bars."""
         return M.latest_bars(self.tables.quotes)
 
     @cached_property
