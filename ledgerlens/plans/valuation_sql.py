@@ -359,3 +359,45 @@ s AS (SELECT ticker, date, 'Close' AS series, close AS value FROM w
       UNION ALL SELECT ticker, date, 'MA200', CASE WHEN rn >= 200 AND c200 = 200 THEN a200 END FROM w)
 SELECT a.owner_id, a.asset_id, a.name, s.date, s.series, s.value FROM a JOIN s ON s.ticker = a.yahoo_ticker
 """
+
+TIME_WEIGHTED_RETURNS_SQL = valuation_ctes() + _FIN + """
+, steps AS (SELECT owner_id, date, total, lag(date) OVER (PARTITION BY owner_id ORDER BY date) AS prev_date,
+                   lag(total) OVER (PARTITION BY owner_id ORDER BY date) AS prev_total FROM tot),
+factors AS (SELECT s.owner_id,
+                   (s.total - coalesce((SELECT sum(l.amount) FROM prow l WHERE l.owner_id = s.owner_id
+                                        AND l.date > s.prev_date AND l.date <= s.date), 0)) / s.prev_total AS factor
+            FROM steps s WHERE s.prev_date IS NOT NULL AND s.prev_total > 0),
+owners AS (SELECT DISTINCT owner_id FROM tot)
+SELECT o.owner_id, coalesce(product(f.factor), 1) - 1 AS twr, count(f.factor) AS days
+FROM owners o LEFT JOIN factors f ON f.owner_id = o.owner_id GROUP BY o.owner_id
+"""
+
+PORTFOLIO_REPORT_ACCURATE_SQL = valuation_ctes() + """
+, fxok AS (SELECT fx_ticker, date, rate FROM fx WHERE rate IS NOT NULL),
+eurf AS (SELECT s.yahoo_ticker, s.yahoo_fx_ticker, cp.date,
+                CASE WHEN s.yahoo_fx_ticker = 'EUREUR=X' THEN cp.close
+                     ELSE coalesce(cp.close / nullif((SELECT arg_max(f.rate, f.date) FROM fxok f
+                                   WHERE f.fx_ticker = s.yahoo_fx_ticker AND f.date <= cp.date), 0), 0) END AS price_eur
+         FROM series s JOIN calp cp ON cp.yahoo_ticker = s.yahoo_ticker),
+g AS (SELECT c.date, p.owner_id, p.asset_id, p.name, p.yahoo_ticker, p.yahoo_fx_ticker,
+             (p.owner_id, p.asset_id) IN (SELECT (owner_id, asset_id) FROM priced) AS is_priced
+      FROM pairs p, cal c),
+h AS (SELECT g.owner_id, g.date, g.asset_id, g.name,
+             round(coalesce(CAST((SELECT sum(CAST(l.quantity AS DECIMAL(28,8))) FROM ledger l
+                                  WHERE l.owner_id = g.owner_id AND l.asset_id = g.asset_id AND l.date <= g.date)
+                                 AS DOUBLE), 0) * 100, 0) / 100 AS quantity,
+             CASE WHEN g.is_priced THEN coalesce(e.price_eur, 0)
+                  ELSE (SELECT arg_max(l.price_eur, (l.date, l.txn_seq)) FROM ledger l
+                        WHERE l.owner_id = g.owner_id AND l.asset_id = g.asset_id AND l.date <= g.date
+                          AND l.price_eur IS NOT NULL) END AS price_eur
+      FROM g LEFT JOIN eurf e ON e.yahoo_ticker = g.yahoo_ticker AND e.yahoo_fx_ticker = g.yahoo_fx_ticker
+           AND e.date = g.date),
+r AS (SELECT *, round(price_eur * quantity * 100, 0) / 100 AS value,
+             round(coalesce(sum(CAST(price_eur * quantity AS DECIMAL(30,10))) OVER (PARTITION BY owner_id, date), 0)
+                   * 100, 0) / 100 AS total
+      FROM h)
+SELECT owner_id, date, asset_id, name, quantity, price_eur, value, CAST(total AS DOUBLE) AS total,
+       CASE WHEN value IS NULL OR total = 0 THEN NULL
+            ELSE round(value / CAST(total AS DOUBLE) * 100 * 100, 0) / 100 END AS proportion
+FROM r
+"""

@@ -6,6 +6,7 @@ from collections import deque
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerlens.operators.ledger import ACTIVE_ASSETS_SQL, CLEAN_LEDGER_SQL
@@ -102,3 +103,22 @@ def test_fifo_gains_match_state_machine(spark, data_dir, sample):
         row = got[key]
         assert _close(row["sold_units"], sold) and _close(row["unmatched"], unmatched), key
         assert _close(row["realized_gain"], gain), (key, row["realized_gain"], gain)
+
+
+def test_unrealized_gains_is_last_value_minus_average_cost(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    got = jobs.unrealized_gains(spark, folder).toPandas()
+    report = jobs.portfolio_report(spark, folder).toPandas()
+    last = report[report["date"] == report.groupby("owner_id")["date"].transform("max")]
+    costs = jobs.average_cost_basis(spark, folder).toPandas()
+    want = last.merge(costs, on=["owner_id", "asset_id"], how="left")
+    assert len(got) == len(want)
+    both = got.merge(want, on=["owner_id", "asset_id"], suffixes=("", "_w"))
+    assert len(both) == len(got)
+    for _, r in both.iterrows():
+        assert _close(r["value"], r["value_w"]) and _close(r["cost"], r["cost_w"])
+        missing = pd.isna(r["value_w"]) or pd.isna(r["cost_w"])
+        gain = None if missing else r["value_w"] - r["cost_w"]
+        assert _close(r["gain"], gain)
+        pct = None if gain is None or r["cost_w"] == 0 else gain / r["cost_w"] * 100
+        assert _close(r["gain_pct"], pct)
