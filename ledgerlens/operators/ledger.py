@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import exact_qty, in_range, nan_to_null
 from ledgerlens.functions.running import running_sum
-from ledgerlens.schemas import LEDGER_COLUMNS, REFERENCE_LEDGER_COLUMNS
+from ledgerlens.schemas import LEDGER_COLUMNS, REPORT_LEDGER_COLUMNS
 
 NUMERIC_LEDGER_COLUMNS = ("quantity", "price_fx", "price_eur", "amount")
 
-# DuckDB form of the cleaned ledger, shared by the reference SQL below.
+# DuckDB form of the cleaned ledger, shared by the SQL forms below.
 CLEAN_LEDGER_SQL = """
 SELECT event_type, asset_id, owner_id, name, date,
        CASE WHEN isnan(quantity) THEN NULL ELSE quantity END AS quantity,
@@ -43,7 +43,7 @@ def clean_ledger(transactions: DataFrame) -> DataFrame:
 def owner_transactions(ledger: DataFrame, owners: Sequence[int] | None = None) -> DataFrame:
     """Every ledger row of the given owners (all owners by default), over all time."""
     df = ledger if owners is None else ledger.where(F.col("owner_id").isin(list(owners)))
-    return df.select(*REFERENCE_LEDGER_COLUMNS, "txn_seq")
+    return df.select(*REPORT_LEDGER_COLUMNS, "txn_seq")
 
 
 OWNER_TRANSACTIONS_SQL = f"""

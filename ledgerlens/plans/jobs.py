@@ -24,7 +24,7 @@ def valuation(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date
 
 # -- ledger -----------------------------------------------------------------
 def owner_transactions(spark: SparkSession, path: str, owners=None) -> DataFrame:
-    """Every owner's ledger rows (reference columns and txn_seq), over all time."""
+    """Every owner's ledger rows (the nine report columns and txn_seq), over all time."""
     t = load_tables(spark, path)
     return L.owner_transactions(L.clean_ledger(t.transactions), owners)
 

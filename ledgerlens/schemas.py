@@ -68,7 +68,7 @@ TABLE_SCHEMAS = {
 }
 
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]
-REFERENCE_LEDGER_COLUMNS = [
+REPORT_LEDGER_COLUMNS = [
     "event_type", "asset_id", "owner_id", "name", "date",
     "quantity", "price_fx", "price_eur", "amount",
 ]

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL returns the same rows as that SQL run in DuckDB.
+"""Every job with a DuckDB form returns the same rows as that SQL run in DuckDB.
 
 The clean sample and the odd sample (nulls, repeated rows, repeated keys) are
 both checked.
