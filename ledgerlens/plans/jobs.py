@@ -622,3 +622,10 @@ def asset_return_clusters(spark: SparkSession, path: str, k: int = 4) -> DataFra
     assets = L.usable_assets(t.asset_ids).select("asset_id", "name", F.col("yahoo_ticker").alias("ticker"))
     return assets.join(clusters, "ticker").select("asset_id", "name", "ticker", "cluster", "n_returns",
                                                   "mean_return", "volatility", "beta", "market_corr")
+
+
+def portfolio_turnover(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
+    """Yearly EUR bought and sold per owner and the turnover against the average portfolio total."""
+    from ledgerlens.operators.analytics import portfolio_turnover as pt
+    v = valuation(spark, path, start_date, end_date)
+    return pt(v.ledger, v.totals, v.options.start_date, v.options.end_date)

@@ -401,3 +401,16 @@ SELECT owner_id, date, asset_id, name, quantity, price_eur, value, CAST(total AS
             ELSE round(value / CAST(total AS DOUBLE) * 100 * 100, 0) / 100 END AS proportion
 FROM r
 """
+
+PORTFOLIO_TURNOVER_SQL = valuation_ctes() + _FIN + """
+, flows AS (SELECT owner_id, CAST(year(date) AS INTEGER) AS year,
+                   coalesce(sum(amount) FILTER (WHERE quantity > 0), 0) AS bought,
+                   coalesce(-sum(amount) FILTER (WHERE quantity < 0), 0) AS sold
+            FROM ledger WHERE date >= DATE '2025-01-01' AND date < DATE '2026-07-01' AND amount IS NOT NULL
+            GROUP BY 1, 2),
+yearly AS (SELECT owner_id, CAST(year(date) AS INTEGER) AS year, avg(total) AS avg_total FROM tot GROUP BY 1, 2)
+SELECT coalesce(f.owner_id, y.owner_id) AS owner_id, coalesce(f.year, y.year) AS year,
+       coalesce(f.bought, 0) AS bought, coalesce(f.sold, 0) AS sold, y.avg_total,
+       CASE WHEN y.avg_total <> 0 THEN least(coalesce(f.bought, 0), coalesce(f.sold, 0)) / y.avg_total END AS turnover
+FROM flows f FULL OUTER JOIN yearly y ON y.owner_id = f.owner_id AND y.year = f.year
+"""

@@ -50,6 +50,7 @@ CASES = {
     "portfolio_report": (jobs.portfolio_report, vsql.PORTFOLIO_REPORT_SQL),
     "portfolio_report_ever_held": (jobs.portfolio_report_ever_held, vsql.PORTFOLIO_REPORT_EVER_HELD_SQL),
     "report_export": (jobs.report_export, vsql.REPORT_EXPORT_SQL),
+    "portfolio_turnover": (jobs.portfolio_turnover, vsql.PORTFOLIO_TURNOVER_SQL),
     "time_weighted_returns": (jobs.time_weighted_returns, vsql.TIME_WEIGHTED_RETURNS_SQL),
     "portfolio_report_accurate": (jobs.portfolio_report_accurate, vsql.PORTFOLIO_REPORT_ACCURATE_SQL),
     "daily_holdings_asof": (jobs.daily_holdings_asof, vsql.DAILY_HOLDINGS_ASOF_SQL),
