@@ -45,5 +45,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_star(_star(edges, False), True), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == before:
-            return edges.select(F.col("a").alias("v"), F.col("b").alias("component"))
+            roots = edges.select(F.col("b").alias("v"), F.col("b").alias("component")).distinct()
+            return edges.select(F.col("a").alias("v"), F.col("b").alias("component")).union(roots)
         before = now
