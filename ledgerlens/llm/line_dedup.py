@@ -30,35 +30,35 @@ LEAST_WORDS = 10
 SIMILARITY = 0.8
 BLOCKS = 4
 LEAST_VOTES = 3  # words that a block needs to tell lines apart
-LANES = 0x0001000100010001  # four counters of 16 bits in a long
-MOST_VOTES = 80_000  # different words; in longer lines, every k-th by hash votes, so that counters never overflow
+LANES = 0x0101010101010101  # eight counters of 8 bits in a long
+MOST_VOTES = 120  # different words; of longer lines a half, quarter, ... by hash votes, so that counters do not overflow
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Comparable lines: doc_id, text_key, place in the text, line_key and words."""
+    """Lines that may be compared: doc_id, text_key, place in the text, line_key and words."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    words = F.split(F.btrim(F.regexp_replace(F.lower("line"), r"[^\p{L}\p{N}]+", " ")), " ")
-    return lines.select("doc_id", "text_key", "place", words.alias("words")).filter(
-        F.size("words") >= LEAST_WORDS).withColumn("line_key", F.xxhash64("words"))
+    words = F.array_remove(F.split(F.lower("line"), r"[^\p{L}\p{N}]+"), "")
+    return lines.filter(F.length("line") >= 2 * LEAST_WORDS - 1).select(
+        "doc_id", "text_key", "place", words.alias("words")).withColumn("line_key", F.xxhash64("words"))
 
 
 def _block(number: int) -> F.Column:
     """SimHash of the words that vote in one block; null with too few of them.
 
-    Eight longs hold 32 counters; counter k of long i counts the words whose hash
-    has bit i + 16 k set.  A bit of the result says whether most words have it.
+    Four longs hold 32 counters; counter k of long i counts the words whose hash
+    has bit i + 8 k set.  A bit of the result says whether most words have it.
     """
     mine = F.filter("votes", lambda h: h.bitwiseAND(F.lit(BLOCKS - 1)) == number)
-    start = F.expr("named_struct('n', 0L, " + ", ".join(f"'c{i}', 0L" for i in range(8)) + ")")
+    start = F.expr("named_struct('n', 0L, 'c0', 0L, 'c1', 0L, 'c2', 0L, 'c3', 0L)")
     counted = F.aggregate(mine, start, lambda done, h: F.struct(
         (done["n"] + 1).alias("n"),
-        *((done[f"c{i}"] + F.shiftrightunsigned(h, i + 2).bitwiseAND(F.lit(LANES))).alias(f"c{i}") for i in range(8))))
+        *((done[f"c{i}"] + F.shiftrightunsigned(h, i + 2).bitwiseAND(F.lit(LANES))).alias(f"c{i}") for i in range(4))))
 
     def majority(done: F.Column) -> F.Column:
         bits = F.lit(0).cast("long")
-        for i in range(8):
-            over = done[f"c{i}"] + (F.lit(16383).cast("long") - F.floor(done["n"] / 2)) * LANES
-            bits = bits.bitwiseOR(F.shiftleft(F.shiftrightunsigned(over, 14).bitwiseAND(F.lit(LANES)), i))
+        for i in range(4):
+            over = done[f"c{i}"] + (F.lit(63).cast("long") - F.floor(done["n"] / 2)) * LANES
+            bits = bits.bitwiseOR(F.shiftleft(F.shiftrightunsigned(over, 6).bitwiseAND(F.lit(LANES)), i))
         return F.when(done["n"] >= LEAST_VOTES, F.xxhash64(F.lit(number), bits))
 
     return F.aggregate(F.array(counted), F.lit(None).cast("long"), lambda _, done: majority(done))
@@ -71,13 +71,16 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     """
     lines = _lines(docs).withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
     lines = lines.withColumn("votes", F.array_distinct("hashes"))
-    every = F.floor(F.size("votes") / MOST_VOTES) + 1
+    every = F.pow(F.lit(2), F.ceil(F.log2(F.size("votes") / MOST_VOTES))).cast("long")
     lines = lines.withColumn("votes", F.when(F.size("votes") > MOST_VOTES, F.filter(
-        "votes", lambda h: F.pmod(F.shiftright(h, 8), every) == 0)).otherwise(F.col("votes")))
+        "votes", lambda h: F.pmod(F.shiftright(h, 34), every) == 0)).otherwise(F.col("votes")))
     spelling = F.array_join(F.transform("hashes", lambda h: F.char(F.pmod(F.shiftright(h, 40), F.lit(126)) + 1)), "")
+    blocks = [F.when(F.size("votes") < 2 * MOST_VOTES, _block(b)) for b in range(BLOCKS)]
+    # The word limit is applied to the groups: as a filter on lines it would make Spark split every line twice.
     return lines.select("line_key", F.struct("doc_id", "place", "text_key").alias("at"), spelling.alias("spelling"),
-                        F.array_compact(F.array(*(_block(b) for b in range(BLOCKS)))).alias("blocks")).groupBy("line_key").agg(
-        F.min("at").alias("at"), F.count("*").alias("n"), F.first("spelling").alias("spelling"), F.first("blocks").alias("blocks"))
+                        F.array_compact(F.array(*blocks)).alias("blocks")).groupBy("line_key").agg(
+        F.min("at").alias("at"), F.count("*").alias("n"), F.first("spelling").alias("spelling"),
+        F.first("blocks").alias("blocks")).filter(F.length("spelling") >= LEAST_WORDS)
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
