@@ -150,7 +150,10 @@ FEATURES = ("mean_return", "volatility", "beta", "market_corr")
 
 
 def cluster_assets(features: DataFrame, k: int = 4, seed: int = 7, min_returns: int = 20) -> DataFrame:
-    """K-means clusters of tickers on standardized return features (Spark ML, distributed)."""
+    """K-means clusters of tickers on standardized return features (Spark ML, distributed).
+
+    A ticker with fewer than ``min_returns`` returns, or without some feature, has a null cluster.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -162,4 +165,4 @@ def cluster_assets(features: DataFrame, k: int = 4, seed: int = 7, min_returns:
         KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed),
     ])
     model = pipeline.fit(usable)
-    return model.transform(usable).drop("_raw", "_x")
+    return features.join(model.transform(usable).select("ticker", "cluster"), "ticker", "left")

@@ -67,6 +67,25 @@ def table_preview(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
     return L.table_preview(load_tables(spark, path).asset_ids, n)
 
 
+def _of_asset(table: DataFrame, asset_id: int | None) -> DataFrame:
+    return table if asset_id is None else table.where(F.col("asset_id") == asset_id)
+
+
+def scan_asset_info(spark: SparkSession, path: str, asset_id: int | None = None) -> DataFrame:
+    """Stored asset attributes, of one asset or all."""
+    return _of_asset(load_tables(spark, path).asset_info, asset_id)
+
+
+def scan_asset_owners(spark: SparkSession, path: str, asset_id: int | None = None) -> DataFrame:
+    """Registered holdings with owner, bank and account, of one asset or all."""
+    return _of_asset(load_tables(spark, path).asset_owner, asset_id)
+
+
+def scan_asset_ids(spark: SparkSession, path: str, asset_id: int | None = None) -> DataFrame:
+    """Asset identifiers with ticker, rate pair and security code, of one asset or all."""
+    return _of_asset(load_tables(spark, path).asset_ids, asset_id)
+
+
 def portfolio_assets(spark: SparkSession, path: str) -> DataFrame:
     """Registered assets per owner with ticker, pair and instrument."""
     t = load_tables(spark, path)
@@ -627,5 +646,6 @@ def asset_return_clusters(spark: SparkSession, path: str, k: int = 4) -> DataFra
 def portfolio_turnover(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """Yearly EUR bought and sold per owner and the turnover against the average portfolio total."""
     from ledgerlens.operators.analytics import portfolio_turnover as pt
-    v = valuation(spark, path, start_date, end_date)
+    # Trades cover sold positions too, and so must the totals they are set against.
+    v = valuation(spark, path, start_date, end_date, universe="ever_held")
     return pt(v.ledger, v.totals, v.options.start_date, v.options.end_date)

@@ -8,8 +8,7 @@ like any other: filters and projections reach the Parquet scans.
 
 from __future__ import annotations
 
-import re
-
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.sources.tables import load_tables
@@ -24,7 +23,8 @@ WHERE date >= :start_date AND date < :end_date
 GROUP BY owner_id, asset_id
 """
 
-_READ_ONLY = re.compile(r"^\s*(\(\s*)*(select|with)\b", re.IGNORECASE)
+# Parsed statements that do more than read: commands, inserts and writes to folders.
+_WRITES = ("Command", "ParsedStatement", "InsertIntoDir")
 
 
 def register_tables(spark: SparkSession, path: str, names=QUERY_TABLES) -> None:
@@ -33,9 +33,26 @@ def register_tables(spark: SparkSession, path: str, names=QUERY_TABLES) -> None:
         t.get(name).createOrReplaceTempView(name)
 
 
+def is_read_only(spark: SparkSession, query: str) -> bool:
+    """Whether Spark's parser reads the text as one query without any part that writes or changes settings."""
+    try:
+        plans = [spark._jsparkSession.sessionState().sqlParser().parsePlan(query)]
+    except ParseException:
+        return False
+    load = spark._jvm.java.lang.Thread.currentThread().getContextClassLoader().loadClass
+    writes = [load(f"org.apache.spark.sql.catalyst.plans.logical.{name}") for name in _WRITES]
+    while plans:
+        plan = plans.pop()
+        if any(kind.isInstance(plan) for kind in writes):
+            return False
+        children = plan.children()
+        plans += [children.apply(i) for i in range(children.size())]
+    return True
+
+
 def run_select(spark: SparkSession, path: str, query: str, params: dict | None = None) -> DataFrame:
     """Run a SELECT (or WITH ... SELECT) with named parameters over the tables under ``path``."""
-    if not _READ_ONLY.match(query) or ";" in query.strip().rstrip(";"):
+    if not is_read_only(spark, query):
         raise ValueError("only a single SELECT statement is accepted")
     register_tables(spark, path)
-    return spark.sql(query.strip().rstrip(";"), args=params or {})
+    return spark.sql(query, args=params or {})

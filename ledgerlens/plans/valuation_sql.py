@@ -402,7 +402,7 @@ SELECT owner_id, date, asset_id, name, quantity, price_eur, value, CAST(total AS
 FROM r
 """
 
-PORTFOLIO_TURNOVER_SQL = valuation_ctes() + _FIN + """
+PORTFOLIO_TURNOVER_SQL = valuation_ctes(universe="ever_held") + _FIN + """
 , flows AS (SELECT owner_id, CAST(year(date) AS INTEGER) AS year,
                    coalesce(sum(amount) FILTER (WHERE quantity > 0), 0) AS bought,
                    coalesce(-sum(amount) FILTER (WHERE quantity < 0), 0) AS sold

@@ -102,31 +102,51 @@ def batch_bounds(cutoffs: Sequence) -> list[tuple]:
 def merge_ledger_batches(spark: SparkSession, raw: DataFrame, target: str, cutoffs: Sequence) -> DataFrame:
     """Merge the ledger into ``target/ledger`` batch by batch, in record-time order.
 
-    A txn_seq already in the table is not added again, so replaying a batch
-    changes nothing and back-dated rows of a later batch land in their trade
-    year.  After each batch the cutoff is recorded under ``target/_progress``;
-    a rerun skips every batch up to the recorded cutoff.  Invalid rows of a
-    batch replace that batch's quarantine partition.
+    After each batch the latest record time merged so far is recorded under
+    ``target/_progress``, and a rerun goes on from there, whatever its cutoffs
+    are; the last batch is open-ended, so rows added since are always merged.
+    A txn_seq already in the table is not added again, so replaying rows changes
+    nothing and back-dated rows land in their trade year.  Invalid rows are kept
+    in a quarantine partition named by where their batch began, which a replay
+    of the same batch replaces.
     """
     progress = f"{target}/_progress"
-    done = lake.read_last_marker(spark, progress)
-    done_high = done["high"] if done else None
-    for index, (low, high) in enumerate(batch_bounds(cutoffs)):
-        if done is not None and (done_high == "end" or (high is not None and high.isoformat() <= done_high)):
+    for low, high in batch_bounds(cutoffs):
+        done = lake.read_last_marker(spark, progress)
+        merged = dt.datetime.fromisoformat(done["high"]) if done else None
+        if merged is not None and high is not None and high <= merged:
             continue
+        start = max((t for t in (low, merged) if t is not None), default=None)
         rows = raw
-        if low is not None:
-            rows = rows.where(F.col("recorded_at") > F.lit(low))
+        if start is not None:  # inclusive: entries of the same record time may arrive later
+            rows = rows.where(F.col("recorded_at") >= _utc(start))
         if high is not None:
-            rows = rows.where(F.col("recorded_at") <= F.lit(high))
+            rows = rows.where(F.col("recorded_at") <= _utc(high))
+        latest = rows.agg(F.unix_micros(F.max("recorded_at"))).first()[0]
+        if latest is None:
+            continue
         split = split_ledger(rows)
         lake.append_new_keys(spark, _with_year(split.clean), f"{target}/ledger", "txn_seq", PARTITION)
-        lake.overwrite_partitions(split.quarantine.withColumn("batch", F.lit(index)),
-                                  f"{target}/quarantine", "batch")
-        lake.write_marker(spark, progress, {"batch": index, "high": "end" if high is None else high.isoformat()})
+        began = 0 if start is None else _micros(start)
+        fresh = split.quarantine.where(F.unix_micros("recorded_at") > began) if began else split.quarantine
+        lake.overwrite_partitions(fresh.withColumn("batch", F.lit(began).cast("long")), f"{target}/quarantine", "batch")
+        lake.write_marker(spark, progress, {"batch": done["batch"] + 1 if done else 0,
+                                            "high": (EPOCH + dt.timedelta(microseconds=latest)).isoformat()})
     return read_ledger_table(spark, target)
 
 
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def _micros(moment: dt.datetime) -> int:
+    return (moment - EPOCH) // dt.timedelta(microseconds=1)
+
+
+def _utc(moment: dt.datetime):
+    """A moment given in UTC as a timestamp, whatever the session's time zone is."""
+    return F.timestamp_micros(F.lit(_micros(moment)))
+
+
 def upsert_quotes(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     """Merge bars into ``target`` keyed by (ticker, date); the latest fetched_at wins."""
     bars = raw.select(*[f.name for f in TABLE_SCHEMAS["quotes"].fields])

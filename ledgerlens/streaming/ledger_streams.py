@@ -1,9 +1,8 @@
 """Streaming jobs over the trade ledger and the quote feed.
 
-The ledger arrives in record-time order.  A txn_seq is counted once: copies
-of an entry share its record time, so dropping duplicates within a record-time
-watermark removes them with state bounded by the watermark, and a copy that
-arrives after the watermark has passed is dropped as late.
+A txn_seq is counted once, whenever its copies arrive: repeats are recognised
+by the keys seen so far, which the stream's checkpoint keeps, and not by age.
+A file that is delivered late therefore still counts.
 """
 
 from __future__ import annotations
@@ -13,14 +12,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import QTY_TYPE, nan_to_null
 
-DEDUP_DELAY = "1 day"
 CLOSE_AFTER_DAYS = 7
 DAY_MICROS = 86_400_000_000
 
 
 def once_per_entry(ledger: DataFrame) -> DataFrame:
-    """The stream with each txn_seq once (copies share a record time)."""
-    return ledger.withWatermark("recorded_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["txn_seq"])
+    """The stream with each txn_seq once."""
+    return ledger.dropDuplicates(["txn_seq"])
 
 
 def net_positions_stream(ledger: DataFrame) -> DataFrame:

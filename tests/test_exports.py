@@ -20,7 +20,20 @@ def test_parameterised_sql_binds_values(spark, data_dir):
     assert [(r["owner_id"], r["n"]) for r in got] == [(10, int(want["n"][0]))]
 
 
-@pytest.mark.parametrize("query", ["DROP TABLE asset_ids", "SELECT 1; DROP TABLE asset_ids",
+def test_parameterised_sql_accepts_a_semicolon_in_a_string(spark, data_dir):
+    got = jobs.parameterised_sql(spark, f"{data_dir}/sf0.001", "SELECT 'a;b' AS x FROM asset_ids LIMIT 1;", {}).collect()
+    assert [r["x"] for r in got] == ["a;b"]
+
+
+def test_parameterised_sql_never_writes(spark, data_dir, workdir):
+    query = f"WITH a AS (SELECT 1 AS x) INSERT OVERWRITE DIRECTORY '{workdir}/out' USING parquet SELECT * FROM a"
+    with pytest.raises(ValueError):
+        jobs.parameterised_sql(spark, f"{data_dir}/sf0.001", query)
+    assert not os.path.exists(f"{workdir}/out")
+
+
+@pytest.mark.parametrize("query", ["SET spark.sql.ansi.enabled=false", "FROM asset_ids INSERT INTO asset_ids SELECT *",
+                                   "DROP TABLE asset_ids", "SELECT 1; DROP TABLE asset_ids",
                                    "INSERT INTO asset_ids SELECT * FROM asset_ids"])
 def test_parameterised_sql_rejects_other_statements(spark, data_dir, query):
     with pytest.raises(ValueError):

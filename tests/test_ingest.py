@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.schemas import TABLE_SCHEMAS
@@ -58,6 +59,25 @@ def test_batched_merge_equals_full_load_and_resumes(spark, workdir):
     assert again.count() == len(full)
 
 
+@pytest.mark.parametrize("cutoffs", [["2020-02-01T00:00:00"], ["2020-02-01T00:00:00", "2022-01-01T00:00:00", "2031-01-01T00:00:00"]])
+def test_rows_added_after_a_full_run_are_merged(spark, workdir, cutoffs):
+    raw = sample_ledger(spark)
+    split = ingest.split_ledger(raw)
+    ingest.merge_ledger_batches(spark, raw, f"{workdir}/late", ["2020-02-01T00:00:00"])
+    bad = spark.read.parquet(f"{workdir}/late/quarantine").count()
+    assert bad == split.quarantine.count()
+    # a made-up back-dated trade and an invalid one, recorded after all others
+    one = split.clean.limit(1).select(*[f.name for f in raw.schema.fields])
+    later = F.lit("2030-01-01 00:00:00").cast("timestamp")
+    good = one.withColumn("txn_seq", F.lit(999).cast("long")).withColumn("recorded_at", later)
+    more = raw.unionByName(good).unionByName(good.withColumn("txn_seq", F.lit(998).cast("long")).withColumn(
+        "quantity", F.lit(None).cast("double")))
+    merged = ingest.merge_ledger_batches(spark, more, f"{workdir}/late", cutoffs)
+    full = ingest.ingest_ledger(spark, more, f"{workdir}/late-full")
+    assert sorted(r["txn_seq"] for r in merged.collect()) == sorted(r["txn_seq"] for r in full.collect())
+    assert spark.read.parquet(f"{workdir}/late/quarantine").count() == bad + 1
+
+
 def test_replayed_batch_adds_nothing(spark, workdir):
     raw = sample_ledger(spark)
     target = f"{workdir}/replay"

@@ -22,6 +22,10 @@ CASES = {
     "active_assets": (jobs.active_assets, ledger_sql.ACTIVE_ASSETS_SQL),
     "owner_transactions": (jobs.owner_transactions, ledger_sql.OWNER_TRANSACTIONS_SQL),
     "scan_transactions": (jobs.scan_transactions, ledger_sql.SCAN_TRANSACTIONS_SQL),
+    "scan_asset_info": (jobs.scan_asset_info, "SELECT * FROM asset_info"),
+    "scan_asset_owners": (jobs.scan_asset_owners, "SELECT * FROM asset_owner"),
+    "scan_asset_ids": (jobs.scan_asset_ids, "SELECT * FROM asset_ids"),
+    "one_asset_info": (lambda spark, path: jobs.scan_asset_info(spark, path, 1001), "SELECT * FROM asset_info WHERE asset_id = 1001"),
     "running_quantity": (jobs.running_quantity, ledger_sql.RUNNING_QUANTITY_SQL),
     "ledger_profile": (jobs.ledger_profile, ledger_sql.LEDGER_PROFILE_SQL),
     "transaction_summary": (jobs.transaction_summary, ledger_sql.TRANSACTION_SUMMARY_SQL),

@@ -47,6 +47,9 @@ def test_forecast_is_the_drift_of_log_returns(spark, data_dir):
 def test_clusters_assign_each_asset_to_its_nearest_center(spark, data_dir):
     got = jobs.asset_return_clusters(spark, f"{data_dir}/sf0.01").toPandas()
     assert got["asset_id"].is_unique
+    short = got["n_returns"] < 20
+    assert got.loc[short, "cluster"].isna().all()
+    got = got[got["cluster"].notna()]
     x = got[list(R.FEATURES)].to_numpy()
     z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
     centers = np.array([z[got["cluster"].to_numpy() == c].mean(axis=0) for c in sorted(got["cluster"].unique())])

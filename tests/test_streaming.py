@@ -40,6 +40,13 @@ def test_restart_counts_each_entry_once(spark, workdir):
     assert second[(11, 2)]["trades"] == 1
     # a third run with nothing new changes nothing
     assert run_positions(spark, f"{workdir}/feed", target) == second
+    # a file delivered months late still counts, and its repeat of entry 1 does not
+    land(spark, source, [
+        ("BUY", 1, 10, "A", D(2023, 5, 2), 4.0, 1.0, 1.0, 4.0, 5, T(2023, 5, 2, 9)),
+        ("BUY", 1, 10, "A", D(2024, 1, 2), 3.0, 1.0, 1.0, 3.0, 1, T(2024, 1, 2, 9)),
+    ])
+    third = run_positions(spark, f"{workdir}/feed", target)
+    assert third[(10, 1)]["quantity"] == 4.0 and third[(10, 1)]["trades"] == 4
 
 
 def test_daily_totals_drop_entries_recorded_after_the_day_closed(spark, workdir):
