@@ -17,6 +17,10 @@ similarity of 0.8 or more.  The join works in four steps:
    from the leader's: only the shingles in which the two differ are looked up.
    One link per connected pair of groups is put out, never all pairs.
 
+A family of any size is cut into cells of bounded size, each with the leader in
+it.  Sets similar to the leader are then done; only the others meet the cells
+that they were not in.
+
 Shingles are 64-bit hashes; the index keeps 40 bits of each besides its bucket.
 """
 
@@ -34,7 +38,7 @@ from ledgerlens.session import materialize
 
 SHINGLE = 5
 PERCENT = 80  # link when 100 * intersection >= PERCENT * union
-LOW_BITS = np.uint64(0xFFFFFFFF)
+FAMILY_SETS = 5_000  # sets of a family that are compared at a time
 
 
 def _signatures(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -209,16 +213,19 @@ def family_links(sizes: np.ndarray, sets: list[np.ndarray], percent: int = PERCE
 
 
 def _family_links(rows: DataFrame, percent: int) -> DataFrame:
-    """Links within families; ``rows`` (leader, sig, size, tokens) lie sorted by leader."""
+    """Links within cells of families; ``rows`` (cell, leader, sig, size, tokens) lie sorted by cell.
+
+    The links of a leader come as (leader, other).
+    """
     def run(batches):
         def emit(family):
-            family.sort(key=lambda r: (r[1] != r[0], r[1]))
-            found = family_links(np.array([r[2] for r in family]), [np.frombuffer(r[3], np.uint64) for r in family], percent)
-            return [(family[i][1], family[j][1]) for i, j in found]
+            family.sort(key=lambda r: (r[2] != r[1], r[2]))
+            found = family_links(np.array([r[3] for r in family]), [np.frombuffer(r[4], np.uint64) for r in family], percent)
+            return [(family[i][2], family[j][2]) for i, j in found]
 
         family, links = [], []
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("leader", "sig", "size", "tokens"))):
+            for row in zip(*(batch.column(c).to_pylist() for c in ("cell", "leader", "sig", "size", "tokens"))):
                 if family and family[0][0] != row[0]:
                     links += emit(family)
                     family = []
@@ -231,22 +238,49 @@ def _family_links(rows: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(run, "a long, b long")
 
 
-def similar_documents(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+def _similar_sets(candidates: DataFrame, percent: int, most: int) -> DataFrame:
+    """Links (a, b) that connect all similar candidate sets, comparing about ``most`` sets of a family at a time."""
+    def compared(cells: DataFrame) -> DataFrame:
+        rows = cells.join(candidates.select("sig", "size", "tokens"), "sig").select("cell", "leader", "sig", "size", "tokens")
+        return _family_links(rows.repartition("cell").sortWithinPartitions("cell"), percent)
+
+    def each(number: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(number) - 1))
+
+    lists = candidates.select("sig", F.explode("lists").alias("list"))
+    leaders = lists.groupBy("list").agg(F.min("sig").alias("leader"), F.count("*").alias("n")).filter("n > 1")
+    pairs = materialize(lists.join(leaders, "list").select("leader", "sig").distinct(), "families")
+    parts = pairs.groupBy("leader").agg(F.ceil(F.count("*") / most).alias("parts"))
+    own = F.array(F.pmod(F.xxhash64("sig"), F.col("parts")))
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    placed = pairs.join(parts, "leader").select(
+        "leader", "sig", "parts", F.explode(F.when(F.col("sig") == F.col("leader"), everywhere).otherwise(own)).alias("part"))
+    links = materialize(compared(placed.select(F.xxhash64("leader", "part").alias("cell"), "leader", "sig")), "family-links")
+    cut = placed.filter("parts > 1")
+    if cut.isEmpty():
+        return links
+    done = links.select(F.col("a").alias("leader"), F.col("b").alias("sig"))
+    rest = materialize(cut.filter("sig <> leader").join(done, ["leader", "sig"], "left_anti"), "family-rest")
+    groups = rest.groupBy("leader").agg(F.ceil(F.count("*") / most).alias("groups"))
+    rest = rest.join(groups, "leader").withColumn("group", F.pmod(F.xxhash64("sig"), F.col("groups")))
+    meeting = rest.select("leader", "sig", "group", each("parts").alias("part")).unionByName(
+        cut.join(groups, "leader").select("leader", "sig", "part", each("groups").alias("group")))
+    meeting = meeting.select(F.xxhash64("leader", "part", "group").alias("cell"), "leader", "sig").distinct()
+    return links.union(compared(meeting))
+
+
+def similar_documents(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT, most: int = FAMILY_SETS) -> DataFrame:
     """Group documents connected by similar shingle sets.
 
     Returns per row of ``docs``: doc_id, n_shingles (size of its set) and
     component_id, the smallest doc_id reachable over links, its own included.
-    Only doc_id and text are read.  A null or empty text, or one of white space
+    ``most`` bounds how many sets a task compares at a time and does not change
+    the result.  Only doc_id and text are read.  A null or empty text, or one of white space
     alone, has an empty set and links with nothing.
     """
     sets = materialize(document_sets(docs, width), "shingle-sets")
     candidates = materialize(_candidate_sets(docs, width, percent), "similar-candidates")
-    lists = candidates.select("sig", F.explode("lists").alias("list"))
-    leaders = lists.groupBy("list").agg(F.min("sig").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    pairs = lists.join(leaders, "list").select("leader", "sig").distinct()
-    families = pairs.join(candidates.select("sig", "size", "tokens"), "sig").select("leader", "sig", "size", "tokens")
-    links = _family_links(families.repartition("leader").sortWithinPartitions("leader"), percent)
-    groups = connected_components(links)
+    groups = connected_components(_similar_sets(candidates, percent, most))
     classes = sets.filter("n_shingles > 0").groupBy("sig").agg(F.min("doc_id").alias("first_id"))
     classes = classes.join(groups.withColumnRenamed("v", "sig"), "sig", "left").select(
         "sig", "first_id", F.coalesce("component", "sig").alias("component"))
