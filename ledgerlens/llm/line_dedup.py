@@ -30,6 +30,7 @@ LEAST_WORDS = 10
 SIMILARITY = 0.8
 BLOCKS = 4
 LEAST_VOTES = 3  # words that a block needs to tell lines apart
+WINDOW_LINES = 100_000  # lines of a block that one window orders; a larger block is spread over several
 LANES = 0x0101010101010101  # eight counters of 8 bits in a long
 MOST_VOTES = 120  # different words; of longer lines a half, quarter, ... by hash votes, so that counters do not overflow
 
@@ -85,9 +86,12 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) between the keys of lines that share a block and are similar by edits."""
-    bucket = Window.partitionBy("block").orderBy("line_key")
-    near = lines.select("line_key", F.explode("blocks").alias("block")).select(
-        F.col("line_key").alias("a"), F.array(F.first("line_key").over(bucket), F.lag("line_key").over(bucket)).alias("others"))
+    blocks = lines.select("line_key", F.explode("blocks").alias("block"))
+    shared = blocks.groupBy("block").agg(F.min("line_key").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    part = F.xxhash64("block", F.pmod("line_key", F.ceil(F.col("n") / WINDOW_LINES)))
+    near = blocks.join(shared, "block").select("line_key", "first", part.alias("part"))
+    before = F.lag("line_key").over(Window.partitionBy("part").orderBy("line_key"))
+    near = near.select(F.col("line_key").alias("a"), F.array("first", before).alias("others"))
     pairs = near.select("a", F.explode("others").alias("b")).filter("b <> a").distinct()
     spelled = lines.select("line_key", "spelling")
     both = pairs.join(spelled.toDF("a", "spelling_a"), "a").join(spelled.toDF("b", "spelling_b"), "b")
