@@ -40,10 +40,14 @@ def clean_ledger(transactions: DataFrame) -> DataFrame:
     return df.select(*LEDGER_COLUMNS)
 
 
-def owner_transactions(ledger: DataFrame, owners: Sequence[int] | None = None) -> DataFrame:
-    """Every ledger row of the given owners (all owners by default), over all time."""
-    df = ledger if owners is None else ledger.where(F.col("owner_id").isin(list(owners)))
-    return df.select(*REPORT_LEDGER_COLUMNS, "txn_seq")
+def owner_transactions(transactions: DataFrame, owners: Sequence[int] | None = None) -> DataFrame:
+    """Every ledger row of the given owners (all owners by default), over all time.
+
+    Takes the stored rows: copies of an entry have the same owner, so the owner
+    filter can run in the scan, before repeats are removed.
+    """
+    df = transactions if owners is None else transactions.where(F.col("owner_id").isin(list(owners)))
+    return clean_ledger(df).select(*REPORT_LEDGER_COLUMNS, "txn_seq")
 
 
 OWNER_TRANSACTIONS_SQL = f"""
@@ -220,13 +224,17 @@ FROM ({CLEAN_LEDGER_SQL}) GROUP BY 1, 2
 
 
 def asset_name_mismatch(ledger: DataFrame, asset_ids: DataFrame) -> DataFrame:
-    """Ledger names that differ from the registered asset name, with their spans."""
+    """Ledger names that differ from the registered asset name, with their spans.
+
+    The ledger is first counted by asset and name, so only those groups are joined.
+    """
     reg = asset_ids.select("asset_id", F.col("name").alias("registered_name"))
-    df = ledger.join(reg, "asset_id").where(~F.col("name").eqNullSafe(F.col("registered_name")))
-    return (df.groupBy("asset_id", F.col("name").alias("ledger_name"))
-            .agg(F.first("registered_name").alias("registered_name"),
-                 F.count(F.lit(1)).alias("rows"),
-                 F.min("date").alias("first_date"), F.max("date").alias("last_date")))
+    names = (ledger.groupBy("asset_id", F.col("name").alias("ledger_name"))
+             .agg(F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date")))
+    df = names.join(reg, "asset_id").where(~F.col("ledger_name").eqNullSafe(F.col("registered_name")))
+    return (df.groupBy("asset_id", "ledger_name")
+            .agg(F.first("registered_name").alias("registered_name"), F.sum("rows").alias("rows"),
+                 F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")))
 
 
 ASSET_NAME_MISMATCH_SQL = f"""
@@ -295,14 +303,16 @@ FROM ({NET_POSITIONS_SQL}) GROUP BY asset_id
 """
 
 
-def approx_asset_holder_counts(ledger: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def approx_asset_holder_counts(transactions: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct owners trading each asset per month.
 
+    Takes the stored rows, as repeated entries do not change a distinct count.
+
     Uses mergeable HLL sketches: small sets are kept as exact coupon lists, so
     counts in the low hundreds come out exact, and large ones stay within about
     1% (lg_config_k=14).
     """
-    return (ledger.groupBy("asset_id", F.trunc("date", "month").alias("month"))
+    return (transactions.groupBy("asset_id", F.trunc("date", "month").alias("month"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("owner_id", lg_config_k)).alias("owners")))
 
 

@@ -192,9 +192,9 @@ def eur_prices_fx_ffill(priced: DataFrame, cal_prices: DataFrame, fx: DataFrame,
     return df.select("yahoo_ticker", "yahoo_fx_ticker", "date", price.alias("price_eur"))
 
 
-def fx_rate_lookup(ledger: DataFrame, asset_ids: DataFrame, fx: DataFrame) -> DataFrame:
-    """Rate for each (pair, trade date) of the ledger; inverted for EUR/USD; null when absent."""
-    req = (ledger.select("asset_id", "date").join(asset_ids.select("asset_id", "yahoo_fx_ticker"), "asset_id")
+def fx_rate_lookup(transactions: DataFrame, asset_ids: DataFrame, fx: DataFrame) -> DataFrame:
+    """Rate for each (pair, trade date) of the stored ledger rows; inverted for EUR/USD; null when absent."""
+    req = (transactions.select("asset_id", "date").distinct().join(asset_ids.select("asset_id", "yahoo_fx_ticker"), "asset_id")
            .where(F.col("yahoo_fx_ticker").isNotNull() & (F.col("yahoo_fx_ticker") != EUR_PAIR))
            .select(F.col("yahoo_fx_ticker").alias("fx_ticker"), "date").distinct())
     rate = F.when(F.col("rate") != 0, F.col("rate"))

@@ -26,7 +26,7 @@ def valuation(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date
 def owner_transactions(spark: SparkSession, path: str, owners=None) -> DataFrame:
     """Every owner's ledger rows (the nine report columns and txn_seq), over all time."""
     t = load_tables(spark, path)
-    return L.owner_transactions(L.clean_ledger(t.transactions), owners)
+    return L.owner_transactions(t.transactions, owners)
 
 
 def scan_transactions(spark: SparkSession, path: str, asset_id=None, start_date=None, end_date=None) -> DataFrame:
@@ -126,7 +126,7 @@ def asset_holder_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_asset_holder_counts(spark: SparkSession, path: str) -> DataFrame:
     """Approximate distinct owners per asset and month."""
-    return L.approx_asset_holder_counts(L.clean_ledger(load_tables(spark, path).transactions))
+    return L.approx_asset_holder_counts(load_tables(spark, path).transactions)
 
 
 def approx_trade_size_quantiles(spark: SparkSession, path: str) -> DataFrame:
@@ -179,7 +179,7 @@ def owner_calendar(spark: SparkSession, path: str, start_date=DEFAULT_START, end
 def fx_rate_lookup(spark: SparkSession, path: str) -> DataFrame:
     """Rate per (pair, trade date) of the ledger, null when absent."""
     t = load_tables(spark, path)
-    return M.fx_rate_lookup(L.clean_ledger(t.transactions), t.asset_ids, M.clean_fx(t.fx_rates))
+    return M.fx_rate_lookup(t.transactions, t.asset_ids, M.clean_fx(t.fx_rates))
 
 
 def scan_closes(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
@@ -517,9 +517,10 @@ def owner_report_wide(spark: SparkSession, path: str, owner_id: int = 10, start_
     """One owner's three reports as wide tables with a column per asset and a total."""
     from ledgerlens.operators.exports import long_reports, owner_wide_reports
     from ledgerlens.operators.quality import asset_labels as labels_of
-    v = valuation(spark, path, start_date, end_date)
-    mine = v.report.where(F.col("owner_id") == owner_id)
-    return owner_wide_reports(long_reports(mine), labels_of(v.active), owner_id)
+    t = load_tables(spark, path)
+    t.frames["asset_transactions"] = t.transactions.where(F.col("owner_id") == owner_id)  # value this owner alone
+    v = Valuation(t, ValuationOptions(start_date, end_date))
+    return owner_wide_reports(long_reports(v.report), labels_of(v.active), owner_id)
 
 
 def positions_wide(spark: SparkSession, path: str) -> DataFrame:
