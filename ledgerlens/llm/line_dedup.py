@@ -6,8 +6,9 @@ block only, chosen by its hash, so an edited word disturbs at most the two
 blocks of its old and new form.  By the pigeonhole principle two lines that
 differ in one word share a block, and most lines with a few edits do.  Lines
 that share a block are compared by edit similarity over words with the first
-line of that block and with the one before them, which links a group of any
-size without listing its pairs.  Of every connected group of lines, the
+line of that block, which links a group of any size without listing its pairs.
+Lines that stay apart from it are then compared with the others of the block.
+Of every connected group of lines, the
 occurrence in the smallest doc_id (and there the first) stays.
 
 Only lines of ten words or more are compared; shorter ones recur in clean text
@@ -21,7 +22,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.session import materialize
@@ -30,7 +30,7 @@ LEAST_WORDS = 10
 SIMILARITY = 0.8
 BLOCKS = 4
 LEAST_VOTES = 3  # words that a block needs to tell lines apart
-WINDOW_LINES = 100_000  # lines of a block that one window orders; a larger block is spread over several
+CELL_LINES = 1_000  # lines of a block that meet as many others in one cell; a larger block has several cells
 LANES = 0x0101010101010101  # eight counters of 8 bits in a long
 MOST_VOTES = 120  # different words; of longer lines a half, quarter, ... by hash votes, so that counters do not overflow
 
@@ -84,21 +84,50 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
         F.first("blocks").alias("blocks")).filter(F.length("spelling") >= LEAST_WORDS)
 
 
-def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) between the keys of lines that share a block and are similar by edits."""
-    blocks = lines.select("line_key", F.explode("blocks").alias("block"))
-    shared = blocks.groupBy("block").agg(F.min("line_key").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    part = F.xxhash64("block", F.pmod("line_key", F.ceil(F.col("n") / WINDOW_LINES)))
-    near = blocks.join(shared, "block").select("line_key", "first", part.alias("part"))
-    before = F.lag("line_key").over(Window.partitionBy("part").orderBy("line_key"))
-    near = near.select(F.col("line_key").alias("a"), F.array("first", before).alias("others"))
-    pairs = near.select("a", F.explode("others").alias("b")).filter("b <> a").distinct()
+def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (a, b) of line keys whose lines are similar by edits."""
     spelled = lines.select("line_key", "spelling")
     both = pairs.join(spelled.toDF("a", "spelling_a"), "a").join(spelled.toDF("b", "spelling_b"), "b")
     longest = F.greatest(F.length("spelling_a"), F.length("spelling_b"))
-    shortest = F.least(F.length("spelling_a"), F.length("spelling_b"))
-    return both.filter(shortest >= longest * similarity).filter(
-        F.levenshtein("spelling_a", "spelling_b") <= longest * (1 - similarity)).select("a", "b")
+    edits = F.floor(longest * (1 - similarity) + 1e-9)
+    return both.filter(F.abs(F.length("spelling_a") - F.length("spelling_b")) <= edits).filter(
+        F.levenshtein("spelling_a", "spelling_b") <= edits).select("a", "b")
+
+
+def similar_lines(lines: DataFrame, similarity: float = SIMILARITY, most: int = CELL_LINES) -> DataFrame:
+    """Links (a, b) between line keys that connect all similar lines sharing a block.
+
+    Every line is compared with the first line of its blocks.  A line that this
+    leaves unconnected with a block's first line then meets all lines of the
+    block that it is not connected with, in cells of about ``most`` by ``most`` lines.
+    """
+    def each(number: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(number) - 1))
+
+    def own(number: str) -> F.Column:
+        return F.pmod(F.xxhash64("line_key"), F.col(number))
+
+    blocks = lines.select("line_key", F.explode("blocks").alias("block"))
+    shared = blocks.groupBy("block").agg(F.min("line_key").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    near = materialize(blocks.join(shared, "block").withColumn("parts", F.ceil(F.col("n") / most)), "line-blocks")
+    pairs = near.filter("first <> line_key").select(F.col("first").alias("a"), F.col("line_key").alias("b")).distinct()
+    links = materialize(_similar(pairs, lines, similarity), "line-links")
+    groups = connected_components(links)
+    near = near.join(groups.toDF("line_key", "component"), "line_key", "left").join(
+        groups.toDF("first", "home"), "first", "left").select(
+        "block", "line_key", "parts", F.coalesce("component", "line_key").alias("component"),
+        F.coalesce("home", "first").alias("home"))
+    near = materialize(near, "line-groups")
+    rest = near.filter("component <> home")
+    sizes = rest.groupBy("block").agg(F.ceil(F.count("*") / most).alias("groups"))
+    rest = rest.join(sizes, "block").select(
+        "block", each("parts").alias("part"), own("groups").alias("group"), F.col("line_key").alias("a"), F.col("component").alias("of_a"))
+    others = near.join(sizes, "block").select(
+        "block", own("parts").alias("part"), each("groups").alias("group"), F.col("line_key").alias("b"),
+        F.col("component").alias("of_b"), "home")
+    # Two lines of the rest meet twice, of which one is enough; the first line was compared with all.
+    met = rest.join(others, ["block", "part", "group"]).filter("of_a <> of_b and (of_b = home or a < b)")
+    return links.union(_similar(met.select("a", "b").distinct(), lines, similarity))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
