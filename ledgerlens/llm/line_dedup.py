@@ -11,8 +11,10 @@ Lines that stay apart from it are then compared with the others of the block.
 Of every connected group of lines, the
 occurrence in the smallest doc_id (and there the first) stays.
 
-Only lines of ten words or more are compared; shorter ones recur in clean text
-and stay.  All steps are DataFrame operations.
+Only lines of ten words or more are compared by edits; of shorter ones only exact
+repeats go.  Lines of under 16 characters, such as headings, recur in clean text and
+stay.  In scripts written without spaces every character counts as a word.  All steps
+are DataFrame operations.
 
 Null texts stay null.  Rows equal in doc_id and text are treated as one row and
 keep the same lines.  A text whose lines all repeat becomes empty.
@@ -26,7 +28,9 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.components import connected_components
 from ledgerlens.session import materialize
 
-LEAST_WORDS = 10
+LEAST_WORDS = 10  # of lines that are compared by edits
+LEAST_LENGTH = 16  # characters of the words, with one space between them, of lines that may go
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 SIMILARITY = 0.8
 BLOCKS = 4
 LEAST_VOTES = 3  # words that a block needs to tell lines apart
@@ -38,8 +42,9 @@ MOST_VOTES = 120  # different words; of longer lines a half, quarter, ... by has
 def _lines(docs: DataFrame) -> DataFrame:
     """Lines that may be compared: doc_id, text_key, place in the text, line_key and words."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    words = F.array_remove(F.split(F.lower("line"), r"[^\p{L}\p{N}]+"), "")
-    return lines.filter(F.length("line") >= 2 * LEAST_WORDS - 1).select(
+    spaced = F.when(F.octet_length("line") > F.length("line"), F.regexp_replace("line", UNSPACED, " $1 ")).otherwise(F.col("line"))
+    words = F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
+    return lines.filter(F.length("line") >= LEAST_LENGTH // 2).select(
         "doc_id", "text_key", "place", words.alias("words")).withColumn("line_key", F.xxhash64("words"))
 
 
@@ -76,12 +81,13 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     lines = lines.withColumn("votes", F.when(F.size("votes") > MOST_VOTES, F.filter(
         "votes", lambda h: F.pmod(F.shiftright(h, 34), every) == 0)).otherwise(F.col("votes")))
     spelling = F.array_join(F.transform("hashes", lambda h: F.char(F.pmod(F.shiftright(h, 40), F.lit(126)) + 1)), "")
-    blocks = [F.when(F.size("votes") < 2 * MOST_VOTES, _block(b)) for b in range(BLOCKS)]
-    # The word limit is applied to the groups: as a filter on lines it would make Spark split every line twice.
+    blocks = [F.when((F.size("words") >= LEAST_WORDS) & (F.size("votes") < 2 * MOST_VOTES), _block(b)) for b in range(BLOCKS)]
+    length = F.when(F.size("words") >= LEAST_WORDS, LEAST_LENGTH).otherwise(F.length(F.array_join("words", " ")))
+    # The length limit is applied to the groups: as a filter on lines it would make Spark split every line twice.
     return lines.select("line_key", F.struct("doc_id", "place", "text_key").alias("at"), spelling.alias("spelling"),
-                        F.array_compact(F.array(*blocks)).alias("blocks")).groupBy("line_key").agg(
+                        F.array_compact(F.array(*blocks)).alias("blocks"), length.alias("length")).groupBy("line_key").agg(
         F.min("at").alias("at"), F.count("*").alias("n"), F.first("spelling").alias("spelling"),
-        F.first("blocks").alias("blocks")).filter(F.length("spelling") >= LEAST_WORDS)
+        F.first("blocks").alias("blocks"), F.first("length").alias("length")).filter(F.col("length") >= LEAST_LENGTH).drop("length")
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
