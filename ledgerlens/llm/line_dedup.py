@@ -48,13 +48,13 @@ def _lines(docs: DataFrame) -> DataFrame:
         "doc_id", "text_key", "place", words.alias("words")).withColumn("line_key", F.xxhash64("words"))
 
 
-def _block(number: int) -> F.Column:
-    """SimHash of the words that vote in one block; null with too few of them.
+def _block(votes: str, number: int) -> F.Column:
+    """SimHash of the words among ``votes`` that vote in one block; null with too few of them.
 
     Four longs hold 32 counters; counter k of long i counts the words whose hash
     has bit i + 8 k set.  A bit of the result says whether most words have it.
     """
-    mine = F.filter("votes", lambda h: h.bitwiseAND(F.lit(BLOCKS - 1)) == number)
+    mine = F.filter(votes, lambda h: h.bitwiseAND(F.lit(BLOCKS - 1)) == number)
     start = F.expr("named_struct('n', 0L, 'c0', 0L, 'c1', 0L, 'c2', 0L, 'c3', 0L)")
     counted = F.aggregate(mine, start, lambda done, h: F.struct(
         (done["n"] + 1).alias("n"),
@@ -77,15 +77,20 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     """
     lines = _lines(docs).withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
     lines = lines.withColumn("votes", F.array_distinct("hashes"))
-    every = F.pow(F.lit(2), F.ceil(F.log2(F.size("votes") / MOST_VOTES))).cast("long")
-    lines = lines.withColumn("votes", F.when(F.size("votes") > MOST_VOTES, F.filter(
-        "votes", lambda h: F.pmod(F.shiftright(h, 34), every) == 0)).otherwise(F.col("votes")))
+    every = F.greatest(F.lit(1), F.pow(F.lit(2), F.ceil(F.log2(F.size("votes") / MOST_VOTES)))).cast("long")
+    lines = lines.withColumn("every", F.when(F.size("votes") > 0, every).otherwise(1))
+    # A similar line can have more different words and so a lower rate; near such a step both rates count.
+    near = F.size("votes") + F.size("words") / 4 > F.col("every") * MOST_VOTES
+    lines = lines.withColumn("fewer", F.when(near, F.filter("votes", lambda h: F.pmod(F.shiftright(h, 34), 2 * F.col("every")) == 0)))
+    lines = lines.withColumn("votes", F.when(F.col("every") > 1, F.filter(
+        "votes", lambda h: F.pmod(F.shiftright(h, 34), F.col("every")) == 0)).otherwise(F.col("votes")))
     spelling = F.array_join(F.transform("hashes", lambda h: F.char(F.pmod(F.shiftright(h, 40), F.lit(126)) + 1)), "")
-    blocks = [F.when((F.size("words") >= LEAST_WORDS) & (F.size("votes") < 2 * MOST_VOTES), _block(b)) for b in range(BLOCKS)]
+    blocks = [F.when((F.size("words") >= LEAST_WORDS) & (F.size(votes) < 2 * MOST_VOTES), _block(votes, b))
+              for votes in ("votes", "fewer") for b in range(BLOCKS)]
     length = F.when(F.size("words") >= LEAST_WORDS, LEAST_LENGTH).otherwise(F.length(F.array_join("words", " ")))
     # The length limit is applied to the groups: as a filter on lines it would make Spark split every line twice.
     return lines.select("line_key", F.struct("doc_id", "place", "text_key").alias("at"), spelling.alias("spelling"),
-                        F.array_compact(F.array(*blocks)).alias("blocks"), length.alias("length")).groupBy("line_key").agg(
+                        F.array_distinct(F.array_compact(F.array(*blocks))).alias("blocks"), length.alias("length")).groupBy("line_key").agg(
         F.min("at").alias("at"), F.count("*").alias("n"), F.first("spelling").alias("spelling"),
         F.first("blocks").alias("blocks"), F.first("length").alias("length")).filter(F.col("length") >= LEAST_LENGTH).drop("length")
 
