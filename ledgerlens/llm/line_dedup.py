@@ -3,8 +3,11 @@
 Lines are compared in lower case with only letters and digits kept.  A line's
 fingerprint is a SimHash of four blocks: each different word votes on the bits of one
 block only, chosen by its hash, so an edited word disturbs at most the two
-blocks of its old and new form.  By the pigeonhole principle two lines that
-differ in one word share a block, and most lines with a few edits do.  Lines
+blocks of its old and new form, and most lines with a few edits share a block.  The
+first and the last words are two more blocks, of which one edit leaves one as it is.
+Lines of up to 24 words have too few words for a SimHash.  Their blocks are parts of
+the word sequence, as many as edits cannot all change, so that similar ones always
+share a block.  Lines
 that share a block are compared by edit similarity over words with the first
 line of that block, which links a group of any size without listing its pairs.
 Lines that stay apart from it are then compared with the others of the block.
@@ -33,6 +36,7 @@ LEAST_LENGTH = 16  # characters of the words, with one space between them, of li
 UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 SIMILARITY = 0.8
 BLOCKS = 4
+SHORT_WORDS = 24  # of lines whose blocks are parts of the word sequence
 LEAST_VOTES = 3  # words that a block needs to tell lines apart
 CELL_LINES = 1_000  # lines of a block that meet as many others in one cell; a larger block has several cells
 LANES = 0x0101010101010101  # eight counters of 8 bits in a long
@@ -70,6 +74,40 @@ def _block(votes: str, number: int) -> F.Column:
     return F.aggregate(F.array(counted), F.lit(None).cast("long"), lambda _, done: majority(done))
 
 
+def _parts(words: int) -> list[tuple[int, int, int]]:
+    """Parts of a line of so many words that meet those of similar short lines: name, start and length.
+
+    A short line is cut into more parts than a similar line has edits to it.  The
+    longer of two lines looks for the parts of the shorter one.  In the first part without an edit
+    whose predecessors have one each, the edits before and after it bound how far it can have moved.
+    """
+    edits, found = int(words * (1 - SIMILARITY) + 1e-9), set()
+    for other in range(max(LEAST_WORDS, words - edits), min(words, SHORT_WORDS) + 1):
+        count, more = other // 4 + 1, words - other
+        cuts = [other * i // count for i in range(count + 1)]
+        places = {(i, move) for i in range(edits + 1)
+                  for move in range(max(-i, more - edits + i), min(i, more + edits - i) + 1)}
+        for i, move in places | ({(i, 0) for i in range(count)} if other == words else set()):
+            if 0 <= cuts[i] + move <= words - cuts[i + 1] + cuts[i]:
+                found.add((other * 10 + i, cuts[i] + move + 1, cuts[i + 1] - cuts[i]))
+    return sorted(found)
+
+
+def _sequence_blocks() -> F.Column:
+    """Blocks from the order of the words: parts of a short line, both ends of a longer one."""
+    most = int(SHORT_WORDS / SIMILARITY)
+    table = F.expr("array(%s)" % ", ".join(
+        "array(%s)" % ", ".join("struct(%d as name, %d as start, %d as length)" % part for part in _parts(n))
+        for n in range(LEAST_WORDS, most + 1)))
+    size = F.size("words")
+    parts = F.when(size.between(LEAST_WORDS, most), F.transform(
+        F.get(table, size - LEAST_WORDS), lambda p: F.xxhash64(p["name"], F.slice("hashes", p["start"], p["length"]))))
+    half = SHORT_WORDS // 2
+    ends = F.when(size > SHORT_WORDS, F.array(F.xxhash64(F.lit(-1), F.slice("hashes", 1, half)),
+                                              F.xxhash64(F.lit(-2), F.slice("hashes", -half, half))))
+    return F.concat(F.coalesce(parts, F.array().cast("array<bigint>")), F.coalesce(ends, F.array().cast("array<bigint>")))
+
+
 def distinct_lines(docs: DataFrame) -> DataFrame:
     """Different lines: line_key, first occurrence, number of occurrences, blocks, and a spelling to compare.
 
@@ -85,12 +123,12 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     lines = lines.withColumn("votes", F.when(F.col("every") > 1, F.filter(
         "votes", lambda h: F.pmod(F.shiftright(h, 34), F.col("every")) == 0)).otherwise(F.col("votes")))
     spelling = F.array_join(F.transform("hashes", lambda h: F.char(F.pmod(F.shiftright(h, 40), F.lit(126)) + 1)), "")
-    blocks = [F.when((F.size("words") >= LEAST_WORDS) & (F.size(votes) < 2 * MOST_VOTES), _block(votes, b))
+    blocks = [F.when((F.size("words") > SHORT_WORDS) & (F.size(votes) < 2 * MOST_VOTES), _block(votes, b))
               for votes in ("votes", "fewer") for b in range(BLOCKS)]
     length = F.when(F.size("words") >= LEAST_WORDS, LEAST_LENGTH).otherwise(F.length(F.array_join("words", " ")))
     # The length limit is applied to the groups: as a filter on lines it would make Spark split every line twice.
     return lines.select("line_key", F.struct("doc_id", "place", "text_key").alias("at"), spelling.alias("spelling"),
-                        F.array_distinct(F.array_compact(F.array(*blocks))).alias("blocks"), length.alias("length")).groupBy("line_key").agg(
+                        F.array_distinct(F.concat(F.array_compact(F.array(*blocks)), _sequence_blocks())).alias("blocks"), length.alias("length")).groupBy("line_key").agg(
         F.min("at").alias("at"), F.count("*").alias("n"), F.first("spelling").alias("spelling"),
         F.first("blocks").alias("blocks"), F.first("length").alias("length")).filter(F.col("length") >= LEAST_LENGTH).drop("length")
 
