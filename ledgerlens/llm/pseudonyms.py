@@ -87,6 +87,16 @@ def _card(text: str, key: str) -> str | None:
     return _refill(text, body + str(-luhn(body + "0") % 10))
 
 
+def _card_within(text: str, key: str) -> tuple[int, str] | None:
+    """Length and pseudonym of the longest card number that starts the text and ends at a separator."""
+    for end in reversed([m.start() for m in re.finditer("[ -]", text)]):
+        if len(_digits(text[:end])) < 13:
+            return None
+        if new := _card(text[:end], key):
+            return end, new
+    return None
+
+
 def _iban_rest(symbols: str) -> int:
     return int("".join(str(int(c, 36)) for c in symbols[4:] + symbols[:4])) % 97
 
@@ -153,13 +163,23 @@ def pseudonymise(text: str, key: str = KEY) -> tuple[str, int]:
     """The text with pseudonyms in place of valid personal values, and how many were replaced."""
     count = 0
 
-    def number(match: re.Match) -> str:
+    def numbers(text: str) -> str:
         nonlocal count
-        new = REPLACE[match.lastgroup](match.group(), key)
-        if new is None and match.lastgroup == "phone":
-            return match.group()
-        count += new is not None
-        return match.group() if new is None else new
+        out, done, at, within = [], 0, 0, 0
+        while match := NUMBERS.search(text, at):
+            kind, start, at = match.lastgroup, match.start(), match.end()
+            new = None
+            if kind == "card" or start >= within or text[start - 1] != "-":  # a part of a hyphenated number is no other value
+                new = REPLACE[kind](match.group(), key)
+            if new is None and kind == "card" and (shorter := _card_within(match.group(), key)):
+                at, new = start + shorter[0], shorter[1]
+            if new is not None:
+                out += text[done:start], new
+                done, count = at, count + 1
+            elif kind == "card" or start < within:  # a value may start at the next separator
+                within = max(within, at)
+                at = start + re.match(r"\w+", match.group()).end() if match.group()[0] != "+" else at
+        return "".join(out) + text[done:]
 
     def address(match: re.Match) -> str:
         nonlocal count
@@ -167,7 +187,7 @@ def pseudonymise(text: str, key: str = KEY) -> tuple[str, int]:
         return _mixed(match.group(1), f"mail{key}")
 
     if re.search("[0-9]", text):
-        text = NUMBERS.sub(number, text)
+        text = numbers(text)
     if "@" in text:
         text = E_MAIL.sub(address, text)
     return text, count
