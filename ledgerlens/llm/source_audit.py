@@ -29,6 +29,7 @@ SCALE = 1_000_000_000
 TOP_TERMS = 10
 
 COUNTED_TERMS = 200_000  # terms that a task counts before it passes them on
+DOCUMENT = 1 << 40  # added to a task's count of a term for each document with it, above all counts of the term itself
 WORD_BITS = 64  # terms per bitmap
 SOURCE_BLOCK = 128  # sources on each side of a comparison
 CELLS = 1 << 20  # pairs of bitmaps ANDed at a time
@@ -37,17 +38,16 @@ CELLS = 1 << 20  # pairs of bitmaps ANDed at a time
 def term_counts(docs: DataFrame) -> DataFrame:
     """Occurrences of every term: lang, term, source, n and n_docs (documents of that source with the term)."""
     def run(batches):
-        terms, counts, holders = re.compile(TERM), defaultdict(Counter), defaultdict(Counter)
+        terms, counts = re.compile(TERM), defaultdict(Counter)
 
         def counted():
             for (lang, source), found in counts.items():
+                n = np.fromiter(found.values(), np.int64, len(found))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(found), pa.string()), pa.array(found.keys(), pa.string()),
-                     pa.array([source] * len(found), pa.string()), pa.array(found.values(), pa.int64()),
-                     pa.array([holders[lang, source][t] for t in found], pa.int64())],
+                     pa.array([source] * len(found), pa.string()), pa.array(n % DOCUMENT), pa.array(n // DOCUMENT)],
                     names=["lang", "term", "source", "n", "n_docs"])
             counts.clear()
-            holders.clear()
 
         for batch in batches:
             for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text"))):
@@ -55,14 +55,14 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 found = Counter(terms.findall(text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")))
                 total = counts[lang, source]
                 for term, n in found.items():
-                    total[term] += n
-                holders[lang, source].update(found.keys())
+                    total[term] += n + DOCUMENT
             if sum(map(len, counts.values())) > COUNTED_TERMS:
                 yield from counted()
         yield from counted()
 
     found = docs.select("lang", "source", "text").mapInArrow(run, "lang string, term string, source string, n long, n_docs long")
-    return found.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+    # Dealt by term, so that sums by term need no further shuffle.
+    return found.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
 
 
 def _share(count, total) -> F.Column:
@@ -97,19 +97,19 @@ def _bitmaps(source: np.ndarray, term: np.ndarray, count: np.ndarray, totals: li
     return bitmaps, shares, np.searchsorted(source, np.arange(len(totals)))
 
 
-def joint_divergence(postings: list[list[dict]], left: list[int], right: list[int], first: int, second: int) -> np.ndarray:
+def joint_divergence(postings: list[list[dict]], left: dict[str, int], right: dict[str, int]) -> np.ndarray:
     """Divergence of every source on the left from every source on the right, summed over up to 64 terms.
 
     ``postings`` lists the sources of each term with its count there; ``left``
-    and ``right`` have the sources' totals, and the sources are numbered from
-    ``first`` and ``second``.
+    and ``right`` have the sources' totals.
     """
-    flat = np.array([(p["source"], k, p["n"]) for k, term in enumerate(postings) for p in term], np.int64).reshape(-1, 3)
     terms = np.uint64((1 << len(postings)) - 1)
     sides = []
-    for totals, start in ((left, first), (right, second)):
-        own = flat[(flat[:, 0] >= start) & (flat[:, 0] < start + len(totals))]
-        sides.append(_bitmaps(own[:, 0] - start, own[:, 1], own[:, 2], totals))
+    for totals in (left, right):
+        place = {source: k for k, source in enumerate(totals)}
+        found = np.array([(place[p["source"]], k, p["n"]) for k, term in enumerate(postings) for p in term
+                          if p["source"] in place], np.int64).reshape(-1, 3)
+        sides.append(_bitmaps(*found.T, list(totals.values())))
     (bits_a, p, begins_a), (bits_b, q, begins_b) = sides
     step = max(1, CELLS // len(bits_b))
     rows = [np.add.reduceat(np.bitwise_count(bits_a[k:k + step, None] & bits_b & terms) * divergence(p[k:k + step, None], q),
@@ -117,8 +117,8 @@ def joint_divergence(postings: list[list[dict]], left: list[int], right: list[in
     return np.add.reduceat(np.concatenate(rows), begins_a, axis=0)
 
 
-def source_pairs(postings: DataFrame, totals: dict[str, list[int]]) -> DataFrame:
-    """Divergence of all pairs of sources with kept terms: lang, a, b (numbers of the sources) and value.
+def source_pairs(postings: DataFrame, totals: dict[str, dict[str, int]]) -> DataFrame:
+    """Divergence of all pairs of sources with kept terms: lang, a, b (places of the sources in ``totals``) and value.
 
     Sources are compared in blocks, so a task holds the sums of one pair of
     blocks.  ``totals`` goes to all tasks; the result has the square of its rows.
@@ -149,9 +149,10 @@ def source_pairs(postings: DataFrame, totals: dict[str, list[int]]) -> DataFrame
                     key, sums = now, 0
                 lang, a, b = now
                 found = [r["sources"] for r in group]
-                left, right = (shared.value[lang][x:x + width] for x in (a, b))
+                sources = list(shared.value[lang].items())
+                left, right = (dict(sources[x:x + width]) for x in (a, b))
                 for k in range(0, len(found), WORD_BITS):
-                    sums = sums + joint_divergence(found[k:k + WORD_BITS], left, right, a, b)
+                    sums = sums + joint_divergence(found[k:k + WORD_BITS], left, right)
         if key:
             yield from done()
 
@@ -175,28 +176,28 @@ def audit_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top:
     groups = docs.select("lang", "source").distinct().select(
         "lang", "source", (F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1).alias("number"))
     groups = materialize(groups, "audit-sources")
-    postings = term_counts(docs).join(groups, ["lang", "source"]).groupBy("lang", "term").agg(
-        F.sum("n_docs").alias("n_docs"), F.sum("n").alias("total"),
-        F.collect_list(F.struct(F.col("number").alias("source"), "n")).alias("sources"))
+    postings = term_counts(docs).groupBy("lang", "term").agg(
+        F.sum("n_docs").alias("n_docs"), F.sum("n").alias("total"), F.collect_list(F.struct("source", "n")).alias("sources"))
     postings = materialize(postings.filter(F.col("n_docs") >= least_documents).drop("n_docs"), "audit-terms")
 
-    used = postings.select("lang", "term", "total", F.inline("sources").alias("number", "n"))
-    of_source = used.groupBy("lang", "number").agg(F.sum("n").alias("words"))
+    used = postings.select("lang", "term", "total", F.inline("sources").alias("source", "n"))
+    of_source = used.groupBy("lang", "source").agg(F.sum("n").alias("words"))
     of_lang = postings.groupBy("lang").agg(F.sum("total").alias("lang_words"), F.count("*").alias("terms"))
-    groups = materialize(groups.join(of_source, ["lang", "number"], "left").join(of_lang, "lang", "left").select(
+    groups = materialize(groups.join(of_source, ["lang", "source"], "left").join(of_lang, "lang", "left").select(
         "lang", "source", "number", (F.coalesce("words", F.lit(0)) + 2 * F.col("terms")).alias("total_p"),
         (F.col("lang_words") + 2 * F.col("terms")).alias("total_q")), "audit-totals")
 
-    totals: dict[str, list[int]] = defaultdict(list)
-    for lang, total in groups.filter("total_p is not null").orderBy("lang", "number").select("lang", "total_p").collect():
-        totals[lang].append(total)
+    totals: dict[str, dict[str, int]] = defaultdict(dict)
+    for lang, source, total in groups.filter("total_p is not null").orderBy("lang", "number").select(
+            "lang", "source", "total_p").collect():
+        totals[lang][source] = total
     a, b = (groups.select("lang", F.col("number").alias(number), F.col("source").alias(name))
             for number, name in (("a", "source"), ("b", "item")))
     pairs = a.join(b, "lang").filter("a <> b").join(source_pairs(postings, dict(totals)), ["lang", "a", "b"], "left").select(
         "lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
 
     p, q = _share(F.col("n"), F.col("total_p")), _share(F.col("total"), F.col("total_q"))
-    terms = used.join(groups, ["lang", "number"]).select(
+    terms = used.join(groups, ["lang", "source"]).select(
         "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), p.alias("p"), q.alias("q")).filter(
         "p > q").withColumn("value", F.expr("(p - q) * (p - q) div (p + q)")).drop("p", "q")
     ranked = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")

@@ -45,10 +45,11 @@ def test_bitmaps_equal_a_sum_over_terms():
     for terms in (1, 7, 64):
         counts = rng.integers(0, 4, (5, terms)) * rng.integers(0, 10 ** 10, (5, 1))
         totals = [int(n) for n in counts.sum(1) + 2 * terms]
-        postings = [[{"source": s, "n": int(counts[s, t])} for s in range(5) if counts[s, t]] for t in range(terms)]
+        postings = [[{"source": str(s), "n": int(counts[s, t])} for s in range(5) if counts[s, t]] for t in range(terms)]
         shares = [[1 + 10 ** 9 * (int(n) + 2) // total for n in row] for row, total in zip(counts, totals)]
         expected = [[sum((p - q) ** 2 // (p + q) for p, q in zip(shares[a], shares[b])) for b in range(3, 5)] for a in range(3)]
-        assert source_audit.joint_divergence(postings, totals[:3], totals[3:], 0, 3).tolist() == expected
+        assert source_audit.joint_divergence(
+            postings, *({str(s): totals[s] for s in side} for side in (range(3), range(3, 5)))).tolist() == expected
 
 
 def test_no_documents(spark):
