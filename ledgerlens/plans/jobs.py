@@ -616,6 +616,30 @@ def streaming_daily_valuation(spark: SparkSession, path: str, start_date=DEFAULT
     return sv.report()
 
 
+REPORT_CUTOFFS = ("2025-07-01T00:00:00", "2025-10-01T00:00:00", "2026-01-01T00:00:00", "2026-04-01T00:00:00")
+
+
+def streaming_daily_valuation_incremental(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
+                                          cutoffs=REPORT_CUTOFFS, target: str | None = None) -> DataFrame:
+    """The daily report revised batch by batch, with the batch since which each row holds.
+
+    A batch brings what was known before its cutoff (an instant, UTC unless it
+    says otherwise), the last one everything.  Only days that a batch touches
+    are valued again.  Started again with the same ``target``, the run goes on
+    behind its last completed batch.
+    """
+    from ledgerlens.streaming.incremental_valuation import IncrementalReport, known_before
+    instants = [dt.datetime.fromisoformat(str(c)) for c in cutoffs]
+    instants = [c if c.tzinfo else c.replace(tzinfo=dt.timezone.utc) for c in instants]
+    if instants != sorted(set(instants)):
+        raise ValueError("cutoffs must increase")
+    report = IncrementalReport(spark, _stream_folder(spark, "valuation-batches", target), start_date, end_date)
+    tables = load_tables(spark, path)
+    for batch, cutoff in enumerate([*instants, None], 1):
+        report.apply(batch, known_before(tables, cutoff))
+    return report.current()
+
+
 # -- return analytics ----------------------------------------------------------------
 def return_correlations(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
                         min_obs: int = 20) -> DataFrame:

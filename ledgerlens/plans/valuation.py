@@ -159,6 +159,11 @@ class Valuation:
                        .unionByName(cal.select(F.lit(all_days).alias("fx_ticker"), "date")))
         return materialize(owner_fx.join(F.broadcast(fx_days), "fx_ticker").select("owner_id", "date").distinct())
 
+    @cached_property
+    def grid_dates(self) -> DataFrame:
+        """The owner dates that the report covers: all, unless a caller values some days anew."""
+        return self.owner_dates
+
     # -- positions ------------------------------------------------------------
     @cached_property
     def days(self) -> DataFrame:
@@ -188,7 +193,7 @@ class Valuation:
         pairs = (self.pairs.select("owner_id", "asset_id", "name", "yahoo_ticker", "yahoo_fx_ticker")
                  .join(flags, ["owner_id", "asset_id"], "left")
                  .withColumn("priced", F.coalesce("priced", F.lit(False))))
-        grid = owner_grid(self.owner_dates, pairs, o.per_bucket)
+        grid = owner_grid(self.grid_dates, pairs, o.per_bucket)
         if o.carry == "anchor":
             pos_col = "day_max" if o.same_day == "max" else "day_last"
             eff = self.effective_dates.where(F.col("effective_date").isNotNull()).select(
