@@ -69,6 +69,21 @@ WHERE fx_ticker = '{CALENDAR_PAIR}' AND date >= DATE '{as_date(start_date)}' AND
 """
 
 
+def calendar_slots(calendar: DataFrame) -> DataFrame:
+    """Every day between the first and last calendar date (``day``) with the next calendar date, itself included.
+
+    The window covers the calendar, whose size is bounded by the range.
+    """
+    before = F.date_add(F.lag("date").over(Window.orderBy("date")), 1)
+    return calendar.select("date", F.coalesce(before, "date").alias("_from")).select(
+        F.explode(F.sequence("_from", "date")).alias("day"), "date")
+
+
+def currency_of(fx_ticker: str):
+    """Quote currency of a rate pair, 'unknown' without one."""
+    return F.when(F.col(fx_ticker).isNull(), F.lit("unknown")).otherwise(F.substring(fx_ticker, 4, 3))
+
+
 def tickers_of(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("yahoo_ticker").alias("ticker")).distinct()
 
@@ -122,16 +137,24 @@ def calendar_days(calendar: DataFrame, start_date, end_date, keys: DataFrame) ->
 
 
 def calendar_prices(priced: DataFrame, bars: DataFrame, calendar: DataFrame,
-                    start_date, end_date) -> DataFrame:
-    """Each priced ticker's close on every calendar day, carried forward, else 0."""
+                    start_date, end_date, earlier: bool = False) -> DataFrame:
+    """Each priced ticker's close on every calendar day, carried forward, else 0.
+
+    With ``earlier``, days before the first close in the range take the latest
+    one before the range.
+    """
     tickers = tickers_of(priced)
     grid = calendar_days(calendar, start_date, end_date, tickers)
     closes = bars_of(bars, priced, start_date, end_date).select("ticker", "date", "close")
     w = (Window.partitionBy("ticker").orderBy("date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     df = grid.join(closes, ["ticker", "date"], "left")
-    return df.select(F.col("ticker").alias("yahoo_ticker"), "date",
-                     F.coalesce(F.last("close", ignorenulls=True).over(w), F.lit(0.0)).alias("close"))
+    known = [F.last("close", ignorenulls=True).over(w), F.lit(0.0)]
+    if earlier:
+        before = bars_of(bars, priced, None, start_date).where(F.col("close").isNotNull())
+        df = df.join(before.groupBy("ticker").agg(F.max_by("close", "date").alias("_before")), "ticker", "left")
+        known.insert(1, F.col("_before"))
+    return df.select(F.col("ticker").alias("yahoo_ticker"), "date", F.coalesce(*known).alias("close"))
 
 
 def series_of(priced: DataFrame) -> DataFrame:
@@ -181,15 +204,19 @@ def carried_rates(fx: DataFrame, calendar: DataFrame, start_date, end_date) -> D
 
 def eur_prices_fx_ffill(priced: DataFrame, cal_prices: DataFrame, fx: DataFrame, calendar: DataFrame,
                         start_date, end_date) -> DataFrame:
-    """EUR series on every calendar day, a missing rate replaced by the pair's latest earlier one."""
+    """EUR series on every calendar day, a missing rate replaced by the pair's latest earlier one.
+
+    Next to price_eur stand the close and rate that it comes from (rate 1 for
+    series in EUR).
+    """
     series = series_of(priced)
     local = series.join(cal_prices, "yahoo_ticker")
     rates = carried_rates(fx, calendar, start_date, end_date).select(
         F.col("fx_ticker").alias("yahoo_fx_ticker"), "date", "rate")
     df = local.join(rates, ["yahoo_fx_ticker", "date"], "left")
-    price = (F.when(F.col("yahoo_fx_ticker") == EUR_PAIR, F.col("close"))
-             .otherwise(F.coalesce(safe_div("close", "rate"), F.lit(0.0))))
-    return df.select("yahoo_ticker", "yahoo_fx_ticker", "date", price.alias("price_eur"))
+    rate = F.when(F.col("yahoo_fx_ticker") == EUR_PAIR, F.lit(1.0)).otherwise(F.col("rate"))
+    return df.select("yahoo_ticker", "yahoo_fx_ticker", "date",
+                     F.coalesce(safe_div("close", rate), F.lit(0.0)).alias("price_eur"), "close", rate.alias("rate"))
 
 
 def fx_rate_lookup(transactions: DataFrame, asset_ids: DataFrame, fx: DataFrame) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numeric import safe_div
-from ledgerlens.operators.ledger import ACTIVE_ASSETS_SQL
+from ledgerlens.functions.numeric import exact_qty, safe_div
+from ledgerlens.operators.ledger import ACTIVE_ASSETS_SQL, CLEAN_LEDGER_SQL
+from ledgerlens.session import materialize
 
 # Trade labels (trimmed, upper-cased) that promise a purchase or a sale; a
 # quantity of the other sign contradicts them.
@@ -57,6 +61,44 @@ def ownership_reconciliation(active: DataFrame, asset_owner: DataFrame) -> DataF
             .where(F.col("status").isNotNull()))
 
 
+def reentered_trades(ledger: DataFrame) -> DataFrame:
+    """Entries that repeat an earlier one under a new txn_seq, with the position with and without them.
+
+    Entries are alike when they agree in everything but txn_seq and
+    recorded_at, nulls included; the one recorded first is the original.  Alike
+    entries are counted by a plain aggregate, so a large group of them is never
+    gathered in one task, and only the few groups of several entries are joined
+    back.
+    """
+    alike = [c for c in ledger.columns if c not in ("txn_seq", "recorded_at")]
+    groups = (ledger.groupBy(*alike).agg(F.min(F.struct("recorded_at", "txn_seq")).alias("first"), F.count("*").alias("entries"))
+              .where("entries > 1").select(*[F.col(c).alias(f"{c}_g") for c in alike], F.col("first.txn_seq").alias("original_txn_seq")))
+    same = reduce(and_, [ledger[c].eqNullSafe(groups[f"{c}_g"]) for c in alike])
+    again = ledger.join(groups, same).where("txn_seq <> original_txn_seq").select(
+        "txn_seq", "original_txn_seq", "owner_id", "asset_id", "date", "quantity", "recorded_at")
+    again = materialize(again, "reentered")
+    pair = ["owner_id", "asset_id"]
+    extra = again.groupBy(*pair).agg(F.sum(exact_qty()).alias("extra"))
+    net = ledger.join(extra, pair).groupBy(*pair).agg(F.sum(exact_qty()).alias("net"), F.first("extra").alias("extra"))
+    return again.join(net, pair).select(
+        *again.columns, F.col("net").cast("double").alias("net_quantity"),
+        (F.col("net") - F.coalesce("extra", F.lit(0))).cast("double").alias("corrected_quantity"))
+
+
+REENTERED_TRADES_SQL = f"""
+WITH ledger AS ({CLEAN_LEDGER_SQL}),
+ranked AS (SELECT *, first_value(txn_seq) OVER (
+               PARTITION BY event_type, asset_id, owner_id, name, date, quantity, price_fx, price_eur, amount
+               ORDER BY recorded_at, txn_seq) AS original_txn_seq FROM ledger),
+sums AS (SELECT owner_id, asset_id, sum(CAST(quantity AS DECIMAL(28,8))) AS net,
+                coalesce(sum(CAST(quantity AS DECIMAL(28,8))) FILTER (WHERE txn_seq = original_txn_seq), 0) AS corrected
+         FROM ranked GROUP BY ALL)
+SELECT txn_seq, original_txn_seq, owner_id, asset_id, date, quantity, recorded_at,
+       CAST(net AS DOUBLE) AS net_quantity, CAST(corrected AS DOUBLE) AS corrected_quantity
+FROM ranked JOIN sums USING (owner_id, asset_id) WHERE txn_seq <> original_txn_seq
+"""
+
+
 def trade_price_outliers(ledger: DataFrame, asset_ids: DataFrame, bars: DataFrame,
                          threshold: float = 0.10) -> DataFrame:
     """Trades whose price_fx deviates from the same day's close by more than ``threshold``."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import ledger as L
 from ledgerlens.operators import market as M
-from ledgerlens.plans.valuation import ACCURATE, DEFAULT_END, DEFAULT_START, Valuation, ValuationOptions
+from ledgerlens.plans.valuation import ACCURATE, DEFAULT_END, DEFAULT_START, EXPOSURE, Valuation, ValuationOptions
 from ledgerlens.sources.tables import load_tables
 
 
@@ -377,6 +377,59 @@ def time_weighted_returns(spark: SparkSession, path: str, start_date=DEFAULT_STA
     return twr(v.totals, flows)
 
 
+# -- what owners' money did, sold positions included ---------------------------------
+def owner_currency_exposure_history(spark: SparkSession, path: str, start_date=DEFAULT_START,
+                                    end_date=DEFAULT_END) -> DataFrame:
+    """Daily EUR exposure and cash flow per owner and quote currency."""
+    from ledgerlens.operators.performance import currency_exposure
+    v = valuation(spark, path, start_date, end_date, **EXPOSURE)
+    return currency_exposure(v.valued_grid, v.flows, v.calendar)
+
+
+def _balances(v: Valuation) -> tuple[DataFrame, dt.date, dt.date]:
+    """Every owner's holdings on the first and last calendar date, and these dates."""
+    from ledgerlens.operators.performance import opening_and_closing
+    first, last = v.calendar.agg(*(F.coalesce(f("date"), F.lit(v.options.start_date)) for f in (F.min, F.max))).first()
+    v.grid_dates = v.owner_dates.where(F.col("date").isin(first, last))
+    return opening_and_closing(v.valued_grid, first, last), first, last
+
+
+def owner_performance_statement(spark: SparkSession, path: str, start_date=DEFAULT_START,
+                                end_date=DEFAULT_END) -> DataFrame:
+    """Opening value, money put in and taken out, closing value, gain and yearly return per owner."""
+    from ledgerlens.operators.performance import performance_statement
+    v = valuation(spark, path, start_date, end_date, **EXPOSURE)
+    balances, first, last = _balances(v)
+    return performance_statement(balances, v.flows, first, last)
+
+
+def index_fund_comparison(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
+                          fund: int = 1001) -> DataFrame:
+    """What each portfolio would be worth had the same money gone into a fund on the same days."""
+    from ledgerlens.operators.performance import index_fund_comparison as compare
+    v = valuation(spark, path, start_date, end_date, **EXPOSURE)
+    balances, first, last = _balances(v)
+    of_fund = valuation(spark, path, start_date, end_date, **EXPOSURE)
+    of_fund.pairs = L.usable_assets(v.tables.asset_ids).where(F.col("asset_id") == fund).withColumn("owner_id", F.lit(0))
+    return compare(balances, v.flows, of_fund.eur_prices, v.calendar, first, last)
+
+
+def value_change_attribution(spark: SparkSession, path: str, start_date=DEFAULT_START,
+                             end_date=DEFAULT_END) -> DataFrame:
+    """Monthly change in value of every holding by price moves, currency moves and trades."""
+    from ledgerlens.operators.risk import value_change_attribution as attribution
+    v = valuation(spark, path, start_date, end_date, **EXPOSURE)
+    return attribution(v.priced_grid, v.market_series)
+
+
+def portfolio_value_at_risk(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
+                            tail_percent: float = 5) -> DataFrame:
+    """One-day loss that each owner's present portfolio risks, by every daily price move in the range."""
+    from ledgerlens.operators.risk import value_at_risk
+    v = valuation(spark, path, start_date, end_date, **ACCURATE)
+    return value_at_risk(v.report, v.calendar.agg(F.max("date")).first()[0], tail_percent)
+
+
 # -- costs, gains and data quality ------------------------------------------------
 def average_cost_basis(spark: SparkSession, path: str) -> DataFrame:
     """Average-cost basis of every open position."""
@@ -400,6 +453,18 @@ def unrealized_gains(spark: SparkSession, path: str, start_date=DEFAULT_START, e
     return ug(v.report, v.last_owner_dates, acb(v.ledger, v.active))
 
 
+def realized_gains_by_year(spark: SparkSession, path: str) -> DataFrame:
+    """Realized FIFO gains per owner, asset and year of sale, with proceeds and cost."""
+    from ledgerlens.operators.costs import fifo_gains_by_year
+    return fifo_gains_by_year(L.clean_ledger(load_tables(spark, path).transactions))
+
+
+def reentered_trades(spark: SparkSession, path: str) -> DataFrame:
+    """Trades entered again under a new sequence number, with the corrected position."""
+    from ledgerlens.operators.quality import reentered_trades as again
+    return again(L.clean_ledger(load_tables(spark, path).transactions))
+
+
 def ledger_validation_issues(spark: SparkSession, path: str) -> DataFrame:
     """Ledger rows breaking data rules, one row per rule."""
     from ledgerlens.operators.quality import ledger_validation_issues as lvi

@@ -16,6 +16,8 @@ Options pick between the historical accounting and corrected accounting:
   day on; ``"asof"`` uses the true position after all trades up to the date.
 * ``fx_gap``: ``"zero"`` prices a day without a rate at 0 (and drops it from
   the series); ``"ffill"`` uses the pair's latest earlier rate.
+* ``early_close``: days before a ticker's first close in the range are priced
+  at ``"zero"``, or ``"carry"`` in the latest close before the range.
 """
 
 from __future__ import annotations
@@ -47,13 +49,14 @@ class ValuationOptions:
     same_day: str = "max"
     carry: str = "anchor"
     fx_gap: str = "zero"
+    early_close: str = "zero"
     per_bucket: int = DEFAULT_PER_BUCKET
 
     def __post_init__(self):
         object.__setattr__(self, "start_date", as_date(self.start_date))
         object.__setattr__(self, "end_date", as_date(self.end_date))
         checks = {"universe": ("active", "ever_held"), "same_day": P.SAME_DAY_MODES,
-                  "carry": ("anchor", "asof"), "fx_gap": ("zero", "ffill")}
+                  "carry": ("anchor", "asof"), "fx_gap": ("zero", "ffill"), "early_close": ("zero", "carry")}
         for name, allowed in checks.items():
             if getattr(self, name) not in allowed:
                 raise ValueError(f"{name} must be one of {allowed}, got {getattr(self, name)!r}")
@@ -63,6 +66,8 @@ class ValuationOptions:
 
 
 ACCURATE = dict(same_day="last", carry="asof", fx_gap="ffill")
+# What owners really had on each day, sold positions included.
+EXPOSURE = dict(universe="ever_held", early_close="carry", **ACCURATE)
 
 
 class Valuation:
@@ -123,14 +128,20 @@ class Valuation:
     @cached_property
     def calendar_prices(self) -> DataFrame:
         o = self.options
-        return M.calendar_prices(self.priced, self.bars, self.calendar, o.start_date, o.end_date)
+        return M.calendar_prices(self.priced, self.bars, self.calendar, o.start_date, o.end_date,
+                                 earlier=o.early_close == "carry")
 
     @cached_property
-    def eur_prices(self) -> DataFrame:
+    def market_series(self) -> DataFrame:
+        """EUR prices with carried rates, next to the closes and rates that they come from."""
         o = self.options
-        if o.fx_gap == "ffill":
-            return materialize(M.eur_prices_fx_ffill(self.priced, self.calendar_prices, self.fx,
-                                                     self.calendar, o.start_date, o.end_date))
+        return materialize(M.eur_prices_fx_ffill(self.priced, self.calendar_prices, self.fx,
+                                                 self.calendar, o.start_date, o.end_date))
+
+    @cached_property
+    def eur_prices(self) -> DataFrame:
+        if self.options.fx_gap == "ffill":
+            return self.market_series.select("yahoo_ticker", "yahoo_fx_ticker", "date", "price_eur")
         return materialize(M.eur_prices(self.priced, self.calendar_prices, self.fx, self.calendar))
 
     @cached_property
@@ -229,6 +240,11 @@ class Valuation:
         price = F.when(F.col("priced"), F.coalesce("_mkt", F.lit(0.0))).otherwise(F.col("fb"))
         return df.withColumn("price_eur", price).withColumn("quantity", self._quantity)
 
+    @cached_property
+    def valued_grid(self) -> DataFrame:
+        """Priced grid with each holding's value."""
+        return self.priced_grid.withColumn("value", r2(F.col("price_eur") * F.col("quantity")))
+
     @cached_property
     def price_matrix(self) -> DataFrame:
         return (self.priced_grid.where(F.col("priced"))
@@ -251,6 +267,12 @@ class Valuation:
         return self.report_detail.select("owner_id", "date", "asset_id", "name", "quantity", "price_eur",
                                          "value", "total", "proportion")
 
+    @cached_property
+    def flows(self) -> DataFrame:
+        """Ledger rows of the valued pairs with the pair's currency: owner_id, asset_id, currency, date and amount."""
+        pairs = self.pairs.select("owner_id", "asset_id", M.currency_of("yahoo_fx_ticker").alias("currency"))
+        return self.ledger.select("owner_id", "asset_id", "date", "amount").join(pairs, ["owner_id", "asset_id"])
+
     @cached_property
     def last_owner_dates(self) -> DataFrame:
         """Each owner's latest owner date."""

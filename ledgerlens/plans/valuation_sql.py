@@ -9,8 +9,11 @@ from ledgerlens.operators.ledger import ACTIVE_ASSETS_SQL, CLEAN_LEDGER_SQL
 from ledgerlens.operators.market import LATEST_BARS_SQL, trading_calendar_sql
 
 
-def valuation_ctes(start: str = "2025-01-01", end: str = "2026-07-01", universe: str = "active") -> str:
+def valuation_ctes(start: str = "2025-01-01", end: str = "2026-07-01", universe: str = "active",
+                   early_close: str = "zero") -> str:
     having = "HAVING sum(CAST(quantity AS DECIMAL(28,8))) > 0" if universe == "active" else ""
+    earlier = f"""(SELECT arg_max(b.close, b.date) FROM bars b WHERE b.ticker = ptick.t AND b.date < DATE '{start}'
+                           AND b.close IS NOT NULL)""" if early_close == "carry" else "NULL"
     return f"""
 WITH ledger AS ({CLEAN_LEDGER_SQL}),
 nets AS (SELECT owner_id, asset_id FROM ledger GROUP BY owner_id, asset_id {having}),
@@ -34,7 +37,7 @@ calbars AS (SELECT b.ticker, b.date, b.close FROM bars b JOIN cal c ON c.date =
             WHERE b.close IS NOT NULL),
 calp AS (SELECT ptick.t AS yahoo_ticker, c.date,
                 coalesce((SELECT arg_max(cb.close, cb.date) FROM calbars cb
-                          WHERE cb.ticker = ptick.t AND cb.date <= c.date), 0) AS close
+                          WHERE cb.ticker = ptick.t AND cb.date <= c.date), {earlier}, 0) AS close
          FROM ptick, cal c),
 series AS (SELECT DISTINCT yahoo_ticker, yahoo_fx_ticker FROM priced),
 eur AS (SELECT s.yahoo_ticker, s.yahoo_fx_ticker, cp.date, cp.close AS price_eur
@@ -372,36 +375,107 @@ SELECT o.owner_id, coalesce(product(f.factor), 1) - 1 AS twr, count(f.factor) AS
 FROM owners o LEFT JOIN factors f ON f.owner_id = o.owner_id GROUP BY o.owner_id
 """
 
-PORTFOLIO_REPORT_ACCURATE_SQL = valuation_ctes() + """
+# The report with true holdings and carried rates, up to its unrounded shares.
+_ACCURATE = """
 , fxok AS (SELECT fx_ticker, date, rate FROM fx WHERE rate IS NOT NULL),
-eurf AS (SELECT s.yahoo_ticker, s.yahoo_fx_ticker, cp.date,
-                CASE WHEN s.yahoo_fx_ticker = 'EUREUR=X' THEN cp.close
-                     ELSE coalesce(cp.close / nullif((SELECT arg_max(f.rate, f.date) FROM fxok f
-                                   WHERE f.fx_ticker = s.yahoo_fx_ticker AND f.date <= cp.date), 0), 0) END AS price_eur
-         FROM series s JOIN calp cp ON cp.yahoo_ticker = s.yahoo_ticker),
+market AS (SELECT s.yahoo_ticker, s.yahoo_fx_ticker, cp.date, cp.close,
+                  CASE WHEN s.yahoo_fx_ticker = 'EUREUR=X' THEN 1
+                       ELSE (SELECT arg_max(f.rate, f.date) FROM fxok f
+                             WHERE f.fx_ticker = s.yahoo_fx_ticker AND f.date <= cp.date) END AS rate
+           FROM series s JOIN calp cp ON cp.yahoo_ticker = s.yahoo_ticker),
 g AS (SELECT c.date, p.owner_id, p.asset_id, p.name, p.yahoo_ticker, p.yahoo_fx_ticker,
              (p.owner_id, p.asset_id) IN (SELECT (owner_id, asset_id) FROM priced) AS is_priced
       FROM pairs p, cal c),
-h AS (SELECT g.owner_id, g.date, g.asset_id, g.name,
+h AS (SELECT g.owner_id, g.date, g.asset_id, g.name, g.yahoo_fx_ticker, g.is_priced, e.close, e.rate,
              round(coalesce(CAST((SELECT sum(CAST(l.quantity AS DECIMAL(28,8))) FROM ledger l
                                   WHERE l.owner_id = g.owner_id AND l.asset_id = g.asset_id AND l.date <= g.date)
                                  AS DOUBLE), 0) * 100, 0) / 100 AS quantity,
-             CASE WHEN g.is_priced THEN coalesce(e.price_eur, 0)
+             CASE WHEN g.is_priced THEN coalesce(e.close / nullif(e.rate, 0), 0)
                   ELSE (SELECT arg_max(l.price_eur, (l.date, l.txn_seq)) FROM ledger l
                         WHERE l.owner_id = g.owner_id AND l.asset_id = g.asset_id AND l.date <= g.date
                           AND l.price_eur IS NOT NULL) END AS price_eur
-      FROM g LEFT JOIN eurf e ON e.yahoo_ticker = g.yahoo_ticker AND e.yahoo_fx_ticker = g.yahoo_fx_ticker
+      FROM g LEFT JOIN market e ON e.yahoo_ticker = g.yahoo_ticker AND e.yahoo_fx_ticker = g.yahoo_fx_ticker
            AND e.date = g.date),
 r AS (SELECT *, round(price_eur * quantity * 100, 0) / 100 AS value,
              round(coalesce(sum(CAST(price_eur * quantity AS DECIMAL(30,10))) OVER (PARTITION BY owner_id, date), 0)
                    * 100, 0) / 100 AS total
       FROM h)
+"""
+
+PORTFOLIO_REPORT_ACCURATE_SQL = valuation_ctes() + _ACCURATE + """
 SELECT owner_id, date, asset_id, name, quantity, price_eur, value, CAST(total AS DOUBLE) AS total,
        CASE WHEN value IS NULL OR total = 0 THEN NULL
             ELSE round(value / CAST(total AS DOUBLE) * 100 * 100, 0) / 100 END AS proportion
 FROM r
 """
 
+PORTFOLIO_VALUE_AT_RISK_SQL = valuation_ctes() + _ACCURATE + """
+, moves AS (SELECT owner_id, asset_id, date, price_eur,
+                   lag(price_eur) OVER (PARTITION BY owner_id, asset_id ORDER BY date) AS before FROM r),
+today AS (SELECT owner_id, asset_id, date, value, total FROM r WHERE date = (SELECT max(date) FROM cal)),
+results AS (SELECT t.owner_id, m.date, sum(CASE WHEN t.value IS NULL OR coalesce(m.before, 0) = 0 OR coalesce(m.price_eur, 0) = 0
+                                                THEN 0 ELSE t.value * (m.price_eur / m.before - 1) END) AS result
+            FROM today t JOIN moves m USING (owner_id, asset_id) WHERE m.date > (SELECT min(date) FROM cal) GROUP BY ALL),
+tail AS (SELECT owner_id, result FROM results
+         QUALIFY row_number() OVER (PARTITION BY owner_id ORDER BY result)
+                 <= (count(*) OVER (PARTITION BY owner_id) * 5 + 99) // 100)
+SELECT t.owner_id, t.date, CAST(max(t.total) AS DOUBLE) AS value,
+       (SELECT count(*) FROM results x WHERE x.owner_id = t.owner_id) AS scenarios,
+       (SELECT -max(result) FROM tail x WHERE x.owner_id = t.owner_id) AS value_at_risk,
+       (SELECT -avg(result) FROM tail x WHERE x.owner_id = t.owner_id) AS expected_shortfall
+FROM today t GROUP BY t.owner_id, t.date
+"""
+
+# What owners really had and paid on each calendar date, sold positions included.
+_EXPOSURE = valuation_ctes(universe="ever_held", early_close="carry") + _ACCURATE + """
+, flows AS (SELECT l.owner_id, l.asset_id, l.amount, l.date AS day, (SELECT min(date) FROM cal c WHERE c.date >= l.date) AS date,
+                   coalesce(substr(p.yahoo_fx_ticker, 4, 3), 'unknown') AS currency
+            FROM prow l JOIN pairs p ON p.owner_id = l.owner_id AND p.asset_id = l.asset_id
+            WHERE l.date >= (SELECT min(date) FROM cal) AND l.date <= (SELECT max(date) FROM cal)),
+balances AS (SELECT owner_id, coalesce(sum(value) FILTER (WHERE date = (SELECT min(date) FROM cal)), 0) AS opening,
+                    coalesce(sum(value) FILTER (WHERE date = (SELECT max(date) FROM cal)), 0) AS closing FROM r GROUP BY owner_id),
+paid AS (SELECT * FROM flows WHERE day > (SELECT min(date) FROM cal))
+"""
+
+CURRENCY_EXPOSURE_SQL = _EXPOSURE + """
+SELECT h.owner_id, h.date, h.currency, h.exposure, coalesce(
+           (SELECT sum(f.amount) FROM flows f WHERE (f.owner_id, f.date, f.currency) = (h.owner_id, h.date, h.currency)), 0) AS cash_flow
+FROM (SELECT owner_id, date, coalesce(substr(yahoo_fx_ticker, 4, 3), 'unknown') AS currency, coalesce(sum(value), 0) AS exposure
+      FROM r GROUP BY ALL) h
+"""
+
+# The statement without its rate, which no SQL states.
+PERFORMANCE_STATEMENT_SQL = _EXPOSURE + """
+SELECT *, closing - opening - invested + withdrawn AS gain
+FROM (SELECT b.owner_id, b.opening, b.closing, coalesce(sum(p.amount) FILTER (WHERE p.amount > 0), 0) AS invested,
+             coalesce(-sum(p.amount) FILTER (WHERE p.amount < 0), 0) AS withdrawn,
+             count(p.day) FILTER (WHERE p.amount IS NULL) AS missing_amounts
+      FROM balances b LEFT JOIN paid p ON p.owner_id = b.owner_id GROUP BY ALL)
+"""
+
+INDEX_FUND_SQL = _EXPOSURE + """
+, fund AS (SELECT date, nullif(max(price_eur), 0) AS p FROM r WHERE asset_id = 1001 AND is_priced GROUP BY date),
+units AS (SELECT b.*, b.opening / (SELECT p FROM fund WHERE date = (SELECT min(date) FROM cal))
+                      + coalesce((SELECT sum(f.amount / fund.p) FROM paid f JOIN fund ON fund.date = f.date
+                                  WHERE f.owner_id = b.owner_id), 0) AS fund_units FROM balances b)
+SELECT owner_id, opening, closing, fund_units, fund_units * p AS fund_value, closing - fund_units * p AS difference
+FROM units LEFT JOIN (SELECT p FROM fund WHERE date = (SELECT max(date) FROM cal)) ON true
+"""
+
+VALUE_CHANGE_SQL = _EXPOSURE + """
+, steps AS (SELECT owner_id, asset_id, date, quantity AS q, price_eur AS p, coalesce(quantity * price_eur, 0) AS v,
+                   CASE WHEN is_priced THEN close ELSE price_eur END AS l, CASE WHEN is_priced THEN rate ELSE 1 END AS x,
+                   lag(date) OVER w AS ds, lag(q) OVER w AS qs, lag(p) OVER w AS ps, lag(v) OVER w AS vs,
+                   lag(l) OVER w AS ls, lag(x) OVER w AS xs
+            FROM r WINDOW w AS (PARTITION BY owner_id, asset_id ORDER BY date)),
+months AS (SELECT owner_id, asset_id, CAST(date_trunc('month', date) AS DATE) AS month, arg_min(vs, date) AS opening,
+                  coalesce(sum(qs * (l - ls) / xs) FILTER (WHERE p > 0 AND ps > 0), 0) AS price_effect,
+                  coalesce(sum(qs * l * (1 / x - 1 / xs)) FILTER (WHERE p > 0 AND ps > 0), 0) AS currency_effect,
+                  arg_max(v, date) AS closing
+           FROM steps WHERE ds IS NOT NULL GROUP BY ALL)
+SELECT *, closing - opening - price_effect - currency_effect AS trade_effect FROM months
+"""
+
 PORTFOLIO_TURNOVER_SQL = valuation_ctes(universe="ever_held") + _FIN + """
 , flows AS (SELECT owner_id, CAST(year(date) AS INTEGER) AS year,
                    coalesce(sum(amount) FILTER (WHERE quantity > 0), 0) AS bought,

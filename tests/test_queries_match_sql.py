@@ -87,6 +87,13 @@ CASES = {
     "quotes_ingest_upsert": (jobs.quotes_ingest_upsert, ingest_sql.QUOTES_UPSERT_SQL),
     "fx_rates_ingest": (jobs.fx_rates_ingest, ingest_sql.FX_RATES_INGEST_SQL),
     "database_table_import": (jobs.database_table_import, ingest_sql.TABLE_COPY_SQL),
+    "owner_currency_exposure_history": (jobs.owner_currency_exposure_history, vsql.CURRENCY_EXPOSURE_SQL),
+    "owner_performance_statement": (lambda spark, path: jobs.owner_performance_statement(spark, path).drop("rate"),
+                                    vsql.PERFORMANCE_STATEMENT_SQL),
+    "index_fund_comparison": (jobs.index_fund_comparison, vsql.INDEX_FUND_SQL),
+    "value_change_attribution": (jobs.value_change_attribution, vsql.VALUE_CHANGE_SQL),
+    "portfolio_value_at_risk": (jobs.portfolio_value_at_risk, vsql.PORTFOLIO_VALUE_AT_RISK_SQL),
+    "reentered_trades": (jobs.reentered_trades, quality_sql.REENTERED_TRADES_SQL),
     "streaming_net_positions": (jobs.streaming_net_positions, stream_sql.NET_POSITIONS_STREAM_SQL),
     "streaming_late_trades": (jobs.streaming_late_trades, stream_sql.LATE_TRADES_SQL),
     "streaming_latest_quotes": (jobs.streaming_latest_quotes, stream_sql.LATEST_QUOTES_SQL),
