@@ -308,11 +308,20 @@ def rolling_volatility(spark: SparkSession, path: str, n: int = 20) -> DataFrame
 
 
 def chart_series(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
-                 periods=(20, 50, 200)) -> DataFrame:
-    """Close and moving-average series of each owner's active assets, ready to plot."""
+                 periods=(20, 50, 200), target: str | None = None) -> DataFrame:
+    """Close and moving-average series of each owner's active assets, ready to plot.
+
+    Written as one named data set per owner and asset; the long rows are
+    returned.
+    """
+    from ledgerlens.operators.exports import write_chart_files
     from ledgerlens.operators.indicators import chart_series as cs
+    from ledgerlens.session import materialize
+    from ledgerlens.sources.lake import lake_folder
     v = valuation(spark, path, start_date, end_date)
-    return cs(v.bars, v.active, start_date, end_date, periods)
+    series = materialize(cs(v.bars, v.active, start_date, end_date, periods), "charts")
+    write_chart_files(series, target or lake_folder(spark, "charts"))
+    return series
 
 
 # -- analytics on the report ----------------------------------------------------
@@ -588,22 +597,18 @@ def owner_report_wide(spark: SparkSession, path: str, owner_id: int = 10, start_
     return owner_wide_reports(long_reports(v.report), labels_of(v.active), owner_id)
 
 
-def positions_wide(spark: SparkSession, path: str) -> DataFrame:
-    """Per owner, trade date and ticker: the day's largest running quantity, carried forward.
+def positions_wide(spark: SparkSession, path: str, owners=None) -> DataFrame:
+    """Largest running quantity of open positions, carried forward: a row per owner and trade date, a column per ticker.
 
-    Long form (owner_id, date, ticker, asset_id, quantity) over every asset the
-    owner traded that has a ticker, on every date the owner traded; pivot one
-    owner's rows on ticker for the wide table.
+    All owners by default, or only the given ones, with the tickers that they
+    hold.
     """
-    from ledgerlens.operators import positions as P
+    from ledgerlens.operators.exports import wide_positions
     t = load_tables(spark, path)
-    ledger = L.clean_ledger(t.transactions)
-    pairs = L.ever_held_assets(ledger, t.asset_ids)
-    days = P.pair_days(ledger, pairs)
-    pos = P.trade_date_positions(days, pairs, "max")
-    return (pos.join(pairs.select("owner_id", "asset_id", F.col("yahoo_ticker").alias("ticker")),
-                     ["owner_id", "asset_id"])
-            .select("owner_id", "date", "ticker", "asset_id", "quantity"))
+    if owners is not None:
+        t.frames["asset_transactions"] = t.transactions.where(F.col("owner_id").isin(list(owners)))
+    v = Valuation(t)
+    return wide_positions(v.trade_date_positions, v.active)
 
 
 # -- streaming ----------------------------------------------------------------------
@@ -617,27 +622,37 @@ def _feed(spark: SparkSession, path: str, table: str, max_files_per_trigger: int
     return read_feed(spark, f"{path.rstrip('/')}/{table}.parquet", table, max_files_per_trigger)
 
 
+def _start_positions(spark: SparkSession, path: str, folder: str):
+    """Start the stream that keeps the position table under ``folder``."""
+    from ledgerlens.streaming import feeds
+    from ledgerlens.streaming.ledger_streams import net_positions_stream
+    return feeds.start(net_positions_stream(_feed(spark, path, "asset_transactions")), f"{folder}/_checkpoint/positions",
+                       output_mode="update",
+                       foreach_batch=feeds.table_writer(spark, f"{folder}/positions", ["owner_id", "asset_id"]))
+
+
 def streaming_net_positions(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Net position per owner and asset kept current from the ledger stream; returns the table."""
     from ledgerlens.streaming import feeds
-    from ledgerlens.streaming.ledger_streams import net_positions_stream
     folder = _stream_folder(spark, "stream-positions", target)
-    stream = net_positions_stream(_feed(spark, path, "asset_transactions"))
-    feeds.run_until_caught_up(feeds.start(stream, f"{folder}/_checkpoint", output_mode="update",
-                                          foreach_batch=feeds.changelog_writer(f"{folder}/positions")))
-    current = feeds.read_changelog(spark, f"{folder}/positions", ["owner_id", "asset_id"])
+    feeds.run_until_caught_up(_start_positions(spark, path, folder))
+    current = feeds.read_table(spark, f"{folder}/positions", ["owner_id", "asset_id"])
     return current.select("owner_id", "asset_id", F.col("quantity").cast("double").alias("quantity"),
                           "trades", "last_recorded_at")
 
 
 def streaming_late_trades(spark: SparkSession, path: str, max_delay_days: int = 30,
                           target: str | None = None) -> DataFrame:
-    """Entries recorded more than max_delay_days after their trade date, flagged as they arrive."""
+    """Entries recorded more than max_delay_days after their trade date, flagged as they arrive.
+
+    The position table is kept next to the list, so late trades reach it too.
+    """
     from ledgerlens.streaming import feeds
     from ledgerlens.streaming.ledger_streams import late_trades_stream
     folder = _stream_folder(spark, "stream-late", target)
     stream = late_trades_stream(_feed(spark, path, "asset_transactions"), max_delay_days)
-    feeds.run_until_caught_up(feeds.start(stream, f"{folder}/_checkpoint", path=f"{folder}/late"))
+    feeds.run_until_caught_up([_start_positions(spark, path, folder),
+                               feeds.start(stream, f"{folder}/_checkpoint/late", path=f"{folder}/late")])
     return spark.read.schema(stream.schema).parquet(f"{folder}/late")
 
 
@@ -648,8 +663,8 @@ def streaming_latest_quotes(spark: SparkSession, path: str, target: str | None =
     folder = _stream_folder(spark, "stream-quotes", target)
     stream = latest_quotes_stream(_feed(spark, path, "quotes"))
     feeds.run_until_caught_up(feeds.start(stream, f"{folder}/_checkpoint", output_mode="update",
-                                          foreach_batch=feeds.changelog_writer(f"{folder}/latest")))
-    return feeds.read_changelog(spark, f"{folder}/latest", ["ticker"]).select("ticker", "date", "close", "fetched_at")
+                                          foreach_batch=feeds.table_writer(spark, f"{folder}/latest", ["ticker"])))
+    return feeds.read_table(spark, f"{folder}/latest", ["ticker"]).select("ticker", "date", "close", "fetched_at")
 
 
 def streaming_daily_trade_totals(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
@@ -659,14 +674,14 @@ def streaming_daily_trade_totals(spark: SparkSession, path: str, target: str | N
     folder = _stream_folder(spark, "stream-daily", target)
     ledger = _feed(spark, path, "asset_transactions")
     totals = S.daily_trade_totals_stream(ledger)
-    late = S.too_late_stream(ledger)
+    arrivals = S.arrivals_stream(ledger)
     feeds.run_until_caught_up([
         feeds.start(totals, f"{folder}/_checkpoint/totals", output_mode="update",
-                    foreach_batch=feeds.changelog_writer(f"{folder}/totals")),
-        feeds.start(late, f"{folder}/_checkpoint/late", path=f"{folder}/late"),
+                    foreach_batch=feeds.table_writer(spark, f"{folder}/totals", ["owner_id", "date"])),
+        feeds.start(arrivals, f"{folder}/_checkpoint/arrivals", path=f"{folder}/arrivals"),
     ])
-    current = feeds.read_changelog(spark, f"{folder}/totals", ["owner_id", "date"])
-    return S.with_late_counts(current, spark.read.schema(late.schema).parquet(f"{folder}/late"))
+    current = feeds.read_table(spark, f"{folder}/totals", ["owner_id", "date"])
+    return S.with_late_counts(current, spark.read.schema(arrivals.schema).parquet(f"{folder}/arrivals"))
 
 
 def streaming_daily_valuation(spark: SparkSession, path: str, start_date=DEFAULT_START, end_date=DEFAULT_END,
@@ -738,4 +753,5 @@ def portfolio_turnover(spark: SparkSession, path: str, start_date=DEFAULT_START,
     from ledgerlens.operators.analytics import portfolio_turnover as pt
     # Trades cover sold positions too, and so must the totals they are set against.
     v = valuation(spark, path, start_date, end_date, universe="ever_held")
-    return pt(v.ledger, v.totals, v.options.start_date, v.options.end_date)
+    trades = v.ledger.join(v.pairs.select("owner_id", "asset_id"), ["owner_id", "asset_id"], "left_semi")
+    return pt(trades, v.totals, v.options.start_date, v.options.end_date)

@@ -247,8 +247,11 @@ class Valuation:
 
     @cached_property
     def price_matrix(self) -> DataFrame:
-        return (self.priced_grid.where(F.col("priced"))
-                .select("owner_id", "date", "asset_id", "yahoo_ticker", "price_eur"))
+        """EUR price of every priced asset on its owner's dates; needs no positions."""
+        grid = owner_grid(self.owner_dates, self.priced, self.options.per_bucket)
+        prices = grid.join(self.eur_prices, ["yahoo_ticker", "yahoo_fx_ticker", "date"], "left")
+        return prices.select("owner_id", "date", "asset_id", "yahoo_ticker",
+                             F.coalesce("price_eur", F.lit(0.0)).alias("price_eur"))
 
     @cached_property
     def report_detail(self) -> DataFrame:

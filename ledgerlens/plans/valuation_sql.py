@@ -480,7 +480,7 @@ PORTFOLIO_TURNOVER_SQL = valuation_ctes(universe="ever_held") + _FIN + """
 , flows AS (SELECT owner_id, CAST(year(date) AS INTEGER) AS year,
                    coalesce(sum(amount) FILTER (WHERE quantity > 0), 0) AS bought,
                    coalesce(-sum(amount) FILTER (WHERE quantity < 0), 0) AS sold
-            FROM ledger WHERE date >= DATE '2025-01-01' AND date < DATE '2026-07-01' AND amount IS NOT NULL
+            FROM prow WHERE date >= DATE '2025-01-01' AND date < DATE '2026-07-01' AND amount IS NOT NULL
             GROUP BY 1, 2),
 yearly AS (SELECT owner_id, CAST(year(date) AS INTEGER) AS year, avg(total) AS avg_total FROM tot GROUP BY 1, 2)
 SELECT coalesce(f.owner_id, y.owner_id) AS owner_id, coalesce(f.year, y.year) AS year,

@@ -104,11 +104,12 @@ def merge_ledger_batches(spark: SparkSession, raw: DataFrame, target: str, cutof
 
     After each batch the latest record time merged so far is recorded under
     ``target/_progress``, and a rerun goes on from there, whatever its cutoffs
-    are; the last batch is open-ended, so rows added since are always merged.
+    are.  The last batch takes every row not merged yet, whatever its record
+    time, so a file that is delivered after later ones is not lost.
     A txn_seq already in the table is not added again, so replaying rows changes
     nothing and back-dated rows land in their trade year.  Invalid rows are kept
     in a quarantine partition named by where their batch began, which a replay
-    of the same batch replaces.
+    of the same batch replaces; the last batch writes the whole quarantine anew.
     """
     progress = f"{target}/_progress"
     for low, high in batch_bounds(cutoffs):
@@ -116,7 +117,7 @@ def merge_ledger_batches(spark: SparkSession, raw: DataFrame, target: str, cutof
         merged = dt.datetime.fromisoformat(done["high"]) if done else None
         if merged is not None and high is not None and high <= merged:
             continue
-        start = max((t for t in (low, merged) if t is not None), default=None)
+        start = max((t for t in (low, merged) if t is not None), default=None) if high is not None else None
         rows = raw
         if start is not None:  # inclusive: entries of the same record time may arrive later
             rows = rows.where(F.col("recorded_at") >= _utc(start))
@@ -129,7 +130,8 @@ def merge_ledger_batches(spark: SparkSession, raw: DataFrame, target: str, cutof
         lake.append_new_keys(spark, _with_year(split.clean), f"{target}/ledger", "txn_seq", PARTITION)
         began = 0 if start is None else _micros(start)
         fresh = split.quarantine.where(F.unix_micros("recorded_at") > began) if began else split.quarantine
-        lake.overwrite_partitions(fresh.withColumn("batch", F.lit(began).cast("long")), f"{target}/quarantine", "batch")
+        write = lake.overwrite_table if high is None else lake.overwrite_partitions
+        write(fresh.withColumn("batch", F.lit(began).cast("long")), f"{target}/quarantine", "batch")
         lake.write_marker(spark, progress, {"batch": done["batch"] + 1 if done else 0,
                                             "high": (EPOCH + dt.timedelta(microseconds=latest)).isoformat()})
     return read_ledger_table(spark, target)

@@ -80,17 +80,20 @@ def daily_trade_totals_stream(ledger: DataFrame, close_after_days: int = CLOSE_A
             .select("owner_id", F.to_date(F.col("w.start")).alias("date"), "bought", "sold", "trades"))
 
 
-def too_late_stream(ledger: DataFrame, close_after_days: int = CLOSE_AFTER_DAYS) -> DataFrame:
-    """Entries that arrived after their trade day closed, once per txn_seq."""
-    rows = once_per_entry(ledger.where(~on_time(close_after_days)))
-    return rows.select("owner_id", "date", "txn_seq")
+def arrivals_stream(ledger: DataFrame) -> DataFrame:
+    """Owner, trade day and number of every entry that arrives, whenever it does."""
+    return ledger.select("owner_id", "date", "txn_seq")
 
 
-def with_late_counts(totals: DataFrame, late: DataFrame) -> DataFrame:
-    """Daily totals with the number of distinct entries of the same owner and day dropped as too late."""
-    counts = late.groupBy("owner_id", "date").agg(F.count_distinct("txn_seq").alias("dropped_late"))
-    return (totals.join(counts, ["owner_id", "date"], "left")
-            .withColumn("dropped_late", F.coalesce("dropped_late", F.lit(0)).cast("long")))
+def with_late_counts(totals: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Daily totals with the number of distinct entries of the same owner and day that are not in them.
+
+    These were recorded after the day closed, or recorded in time but
+    delivered after that.
+    """
+    counts = arrivals.groupBy("owner_id", "date").agg(F.count_distinct("txn_seq").alias("arrived"))
+    return totals.join(counts, ["owner_id", "date"]).withColumn(
+        "dropped_late", F.col("arrived") - F.col("trades")).drop("arrived")
 
 
 # DuckDB forms of the final results over the whole feed.

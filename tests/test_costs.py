@@ -105,6 +105,48 @@ def test_fifo_gains_match_state_machine(spark, data_dir, sample):
         assert _close(row["realized_gain"], gain), (key, row["realized_gain"], gain)
 
 
+def fifo_by_year(rows):
+    """Per year of sale: units sold and unmatched, proceeds and cost (None when a price is missing)."""
+    lots, years = deque(), {}
+    for q, price, year in rows:
+        q = _qty(q)
+        if q > 0:
+            lots.append([q, price])
+        elif q < 0:
+            y = years.setdefault(year, [Decimal(0), Decimal(0), 0.0, 0.0])
+            left = -q
+            y[0] += left
+            while left > 0 and lots:
+                take = min(left, lots[0][0])
+                for k, p in ((2, price), (3, lots[0][1])):
+                    y[k] = None if y[k] is None or p is None else y[k] + float(take) * p
+                lots[0][0] -= take
+                left -= take
+                if lots[0][0] == 0:
+                    lots.popleft()
+            y[1] += left
+    return years
+
+
+@pytest.mark.parametrize("sample", ["odd", "sf0.01"])
+def test_yearly_gains_match_state_machine_and_add_up(spark, data_dir, sample):
+    folder = f"{data_dir}/{sample}"
+    got = jobs.realized_gains_by_year(spark, folder).toPandas()
+    rows = {(r.owner_id, r.asset_id, r.year): r for r in got.itertuples()}
+    expected = {}
+    for key, g in _ledger(folder).groupby(["owner_id", "asset_id"]):
+        for year, found in fifo_by_year(zip(g["quantity"], g["price_eur"], pd.to_datetime(g["date"]).dt.year)).items():
+            expected[(*key, year)] = found
+    assert set(rows) == set(expected) and len(rows) == len(got)
+    for key, (sold, unmatched, proceeds, cost) in expected.items():
+        row, gain = rows[key], None if proceeds is None or cost is None else proceeds - cost
+        assert _close(row.sold_units, float(sold)) and _close(row.unmatched, float(unmatched)), key
+        assert _close(row.proceeds, proceeds) and _close(row.cost, cost) and _close(row.realized_gain, gain), key
+    total = got.groupby(["owner_id", "asset_id"])["realized_gain"].agg(lambda x: x.sum(skipna=False))
+    for r in jobs.fifo_realized_gains(spark, folder).collect():
+        assert _close(r.realized_gain, total[(r.owner_id, r.asset_id)])
+
+
 def test_unrealized_gains_is_last_value_minus_average_cost(spark, data_dir):
     folder = f"{data_dir}/odd"
     got = jobs.unrealized_gains(spark, folder).toPandas()

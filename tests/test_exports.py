@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
 import pandas as pd
 import pytest
 
+from ledgerlens.operators.exports import write_chart_files
+from ledgerlens.operators.ledger import ACTIVE_ASSETS_SQL, CLEAN_LEDGER_SQL
 from ledgerlens.plans import jobs
 from tests.frames import duck_query
 
@@ -69,24 +72,28 @@ def test_owner_wide_report_rows_match_long_form(spark, data_dir):
 
 def test_positions_wide_against_brute_force(spark, data_dir):
     folder = f"{data_dir}/odd"
+    ledger = duck_query(folder, f"""
+        SELECT l.owner_id, l.asset_id, l.date, l.txn_seq, l.quantity, a.yahoo_ticker
+        FROM ({CLEAN_LEDGER_SQL}) l JOIN ({ACTIVE_ASSETS_SQL}) a USING (owner_id, asset_id) ORDER BY date, txn_seq""")
+    ledger["run"] = ledger.groupby(["owner_id", "asset_id"])["quantity"].cumsum()
+    day = ledger.groupby(["owner_id", "date", "asset_id", "yahoo_ticker"])["run"].max().unstack(["asset_id", "yahoo_ticker"])
+    expected = day.groupby("owner_id").ffill().T.groupby("yahoo_ticker").sum(min_count=1).T
     got = jobs.positions_wide(spark, folder).toPandas()
-    ledger = duck_query(folder, """
-        SELECT l.owner_id, l.asset_id, l.date, l.txn_seq, l.quantity
-        FROM (SELECT *, row_number() OVER (PARTITION BY txn_seq) rn FROM asset_transactions) l
-        JOIN (SELECT DISTINCT asset_id FROM asset_ids WHERE yahoo_ticker IS NOT NULL AND yahoo_ticker <> '') a
-          ON a.asset_id = l.asset_id
-        WHERE rn = 1""")
-    owner = 10
-    mine = ledger[ledger["owner_id"] == owner].sort_values(["asset_id", "date", "txn_seq"])
-    mine = mine.assign(run=mine.groupby("asset_id")["quantity"].cumsum())
-    day_max = mine.groupby(["asset_id", "date"])["run"].max()
-    dates = sorted(mine["date"].unique())
-    g = got[got["owner_id"] == owner]
-    assert len(g) == len(dates) * mine["asset_id"].nunique()
-    expected = day_max.reset_index().rename(columns={"run": "want"})
-    expected["date"] = pd.to_datetime(expected["date"]).astype("datetime64[ns]")
-    left = g.assign(date=pd.to_datetime(g["date"]).astype("datetime64[ns]")).sort_values("date")
-    joined = pd.merge_asof(left, expected.sort_values("date"), on="date", by="asset_id")
-    both = joined.dropna(subset=["want"])
-    assert joined["want"].isna().eq(joined["quantity"].isna()).all()
-    assert (both["quantity"] - both["want"]).abs().max() < 1e-6
+    got = got.assign(date=pd.to_datetime(got["date"])).set_index(["owner_id", "date"]).sort_index()
+    expected.index = expected.index.set_levels(pd.to_datetime(expected.index.levels[1]), level=1)
+    pd.testing.assert_frame_equal(got, expected.sort_index(), check_names=False, check_index_type=False, atol=1e-6, check_dtype=False)
+    one = jobs.positions_wide(spark, folder, owners=[10])
+    assert set(one.columns[2:]) == set(ledger[ledger["owner_id"] == 10]["yahoo_ticker"])
+
+
+def test_chart_files_are_named_after_their_assets(spark, workdir):
+    # made-up series: a name with spaces, a long one, none at all, and one that two assets share
+    names = {1: "Long  Name A/B", 2: "ß" * 300, 3: None, 4: "Same", 5: "Same"}
+    rows = [(7, asset, name, dt.date(2024, 1, day), series, float(day)) for asset, name in names.items()
+            for day in (2, 3) for series in ("Close", "MA20")]
+    frame = spark.createDataFrame(rows, "owner_id long, asset_id long, name string, date date, series string, value double")
+    write_chart_files(frame, workdir)
+    read = spark.read.option("header", "true").csv(workdir).collect()
+    assert {(r.asset_id, r.chart) for r in read} == {
+        (1, "Long__Name_A/B"), (2, "ß" * 60), (3, "asset_3"), (4, "Same"), (5, "Same")}
+    assert len(read) == len(rows) and len(glob.glob(f"{workdir}/owner_id=*/asset_id=*/chart=*/*.csv")) == len(names)

@@ -78,6 +78,18 @@ def test_rows_added_after_a_full_run_are_merged(spark, workdir, cutoffs):
     assert spark.read.parquet(f"{workdir}/late/quarantine").count() == bad + 1
 
 
+def test_files_delivered_late_are_merged_in_any_order(spark, workdir):
+    raw = sample_ledger(spark)
+    times = sorted(r.recorded_at for r in raw.select("recorded_at").distinct().collect())
+    target = f"{workdir}/order"
+    # the newest entries are delivered first, the others afterwards
+    ingest.merge_ledger_batches(spark, raw.where(F.col("recorded_at") == times[-1]), target, ["2020-02-01T00:00:00"])
+    merged = ingest.merge_ledger_batches(spark, raw, target, ["2020-02-01T00:00:00"])
+    full = ingest.ingest_ledger(spark, raw, f"{workdir}/order-full")
+    assert sorted(map(str, merged.collect())) == sorted(map(str, full.collect()))
+    assert spark.read.parquet(f"{target}/quarantine").count() == spark.read.parquet(f"{workdir}/order-full/quarantine").count()
+
+
 def test_replayed_batch_adds_nothing(spark, workdir):
     raw = sample_ledger(spark)
     target = f"{workdir}/replay"
