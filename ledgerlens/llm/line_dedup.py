@@ -11,6 +11,8 @@ share a block.  Lines
 that share a block are compared by edit similarity over words with the first
 line of that block, which links a group of any size without listing its pairs.
 Lines that stay apart from it are then compared with the others of the block.
+A crowded block, such as that of a common passage, is split first: its lines meet
+only if they also share a word that is rare in the block, as similar lines must.
 Of every connected group of lines, the
 occurrence in the smallest doc_id (and there the first) stays.
 
@@ -25,7 +27,7 @@ keep the same lines.  A text whose lines all repeat becomes empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
@@ -38,6 +40,7 @@ SIMILARITY = 0.8
 BLOCKS = 4
 SHORT_WORDS = 24  # of lines whose blocks are parts of the word sequence
 LEAST_VOTES = 3  # words that a block needs to tell lines apart
+CROWD = 16  # lines from which a block is split
 CELL_LINES = 1_000  # lines of a block that meet as many others in one cell; a larger block has several cells
 LANES = 0x0101010101010101  # eight counters of 8 bits in a long
 MOST_VOTES = 120  # different words; of longer lines a half, quarter, ... by hash votes, so that counters do not overflow
@@ -122,7 +125,9 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     lines = lines.withColumn("fewer", F.when(near, F.filter("votes", lambda h: F.pmod(F.shiftright(h, 34), 2 * F.col("every")) == 0)))
     lines = lines.withColumn("votes", F.when(F.col("every") > 1, F.filter(
         "votes", lambda h: F.pmod(F.shiftright(h, 34), F.col("every")) == 0)).otherwise(F.col("votes")))
-    spelling = F.array_join(F.transform("hashes", lambda h: F.char(F.pmod(F.shiftright(h, 40), F.lit(126)) + 1)), "")
+    # UTF-16 code units from 0x0800 on, below the surrogates.
+    unit = F.transform("hashes", lambda h: F.lpad(F.hex(F.pmod(F.shiftright(h, 34), F.lit(0xD000)) + 0x0800), 4, "0"))
+    spelling = F.decode(F.unhex(F.array_join(unit, "")), "UTF-16BE")
     blocks = [F.when((F.size("words") > SHORT_WORDS) & (F.size(votes) < 2 * MOST_VOTES), _block(votes, b))
               for votes in ("votes", "fewer") for b in range(BLOCKS)]
     length = F.when(F.size("words") >= LEAST_WORDS, LEAST_LENGTH).otherwise(F.length(F.array_join("words", " ")))
@@ -133,14 +138,45 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
         F.first("blocks").alias("blocks"), F.first("length").alias("length")).filter(F.col("length") >= LEAST_LENGTH).drop("length")
 
 
+def _shared(blocks: DataFrame) -> DataFrame:
+    """Blocks (block, line_key) of several lines, with their number ``n`` and the ``first`` of them."""
+    lines = Window.partitionBy("block")
+    return blocks.select("block", "line_key", F.count("*").over(lines).alias("n"),
+                         F.min("line_key").over(lines).alias("first")).filter("n > 1")
+
+
+def shared_blocks(lines: DataFrame, similarity: float = SIMILARITY, crowd: int = CROWD) -> DataFrame:
+    """Blocks in which lines meet: block, line_key, n and first.
+
+    Blocks of over ``crowd`` lines are split by words.  A similar line lacks at
+    most as many of a line's different words as a line of that length may have
+    edits, so among one more than that, the rarest in the block, it has one.
+    It also has about the same length: lengths are cut into steps of that
+    ratio, and a line meets those of its own step and of one neighbouring step.
+    """
+    found = materialize(_shared(lines.select("line_key", F.explode("blocks").alias("block"))), "line-blocks")
+    crowded = found.filter(F.col("n") > crowd).join(lines.select("line_key", "spelling"), "line_key")
+    # The longer of two lines lacks no more than there are edits; the shorter one lacks fewer, as some edits insert.
+    most_edits = F.floor(F.length("spelling") * (1 - similarity) + 1e-9)
+    words = crowded.select("block", "line_key", most_edits.alias("edits"), F.length("spelling").alias("length"),
+                           F.explode(F.array_distinct(F.split("spelling", ""))).alias("word"))
+    words = words.withColumn("holders", F.count("*").over(Window.partitionBy("block", "word")))
+    rank = F.row_number().over(Window.partitionBy("block", "line_key").orderBy("holders", "word"))
+    parts = words.withColumn("rank", rank).filter("rank <= edits + 1 and holders > 1")
+    step = F.floor(F.log("length") / F.log(F.lit(1 / similarity)) + 1e-9)
+    parts = parts.select("block", "word", "line_key", F.explode(F.array(step, step + 1)).alias("step"))
+    return found.filter(F.col("n") <= crowd).unionByName(
+        _shared(parts.select(F.xxhash64("block", "word", "step").alias("block"), "line_key")))
+
+
 def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Those of the pairs (a, b) of line keys whose lines are similar by edits."""
     spelled = lines.select("line_key", "spelling")
     both = pairs.join(spelled.toDF("a", "spelling_a"), "a").join(spelled.toDF("b", "spelling_b"), "b")
     longest = F.greatest(F.length("spelling_a"), F.length("spelling_b"))
     edits = F.floor(longest * (1 - similarity) + 1e-9)
-    return both.filter(F.abs(F.length("spelling_a") - F.length("spelling_b")) <= edits).filter(
-        F.levenshtein("spelling_a", "spelling_b") <= edits).select("a", "b")
+    close = both.withColumn("edits", edits.cast("int")).filter(F.abs(F.length("spelling_a") - F.length("spelling_b")) <= F.col("edits"))
+    return close.filter("levenshtein(spelling_a, spelling_b, edits) >= 0").select("a", "b")  # -1: more than that
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY, most: int = CELL_LINES) -> DataFrame:
@@ -156,9 +192,7 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY, most: int =
     def own(number: str) -> F.Column:
         return F.pmod(F.xxhash64("line_key"), F.col(number))
 
-    blocks = lines.select("line_key", F.explode("blocks").alias("block"))
-    shared = blocks.groupBy("block").agg(F.min("line_key").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    near = materialize(blocks.join(shared, "block").withColumn("parts", F.ceil(F.col("n") / most)), "line-blocks")
+    near = materialize(shared_blocks(lines, similarity).withColumn("parts", F.ceil(F.col("n") / most)), "line-meetings")
     pairs = near.filter("first <> line_key").select(F.col("first").alias("a"), F.col("line_key").alias("b")).distinct()
     links = materialize(_similar(pairs, lines, similarity), "line-links")
     groups = connected_components(links)
