@@ -227,13 +227,16 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` without repeated lines, with one more column n_removed."""
+    """``docs`` without repeated lines, with one more column n_removed (in place of one of that name)."""
     repeats = repeated_lines(docs, similarity).toDF("_id", "_key", "_places")
     lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(line.alias("line"), i.alias("i")))
     kept = F.array_join(F.transform(F.filter(lines, lambda x: ~F.array_contains("_places", x["i"])), lambda x: x["line"]), "\n")
-    joined = docs.join(repeats, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
-    return joined.withColumn("text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(kept)).select(
-        *docs.columns, F.coalesce(F.size("_places"), F.lit(0)).cast("long").alias("n_removed"))
+    # As one column, the rows' own columns cannot clash with those of the repeats.
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "n_removed"]).alias("row"), "doc_id", "text")
+    joined = rows.join(repeats, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
+    text = F.when(F.col("_places").isNull(), F.col("text")).otherwise(kept)
+    return joined.select(F.col("row").withField("text", text).alias("row"), "_places").select(
+        "row.*", F.coalesce(F.size("_places"), F.lit(0)).cast("long").alias("n_removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -68,12 +68,13 @@ def permute(number: F.Column, total: int, seed: int = SEED) -> F.Column:
 
 
 def assign_shards(rows: DataFrame, order: list[str], shards: int = SHARDS, seed: int = SEED) -> DataFrame:
-    """Add shard and slot to every row; ``order`` lists columns that tell the rows apart."""
+    """Add shard and slot to every row, in place of columns of these names; ``order`` lists columns that tell the rows apart."""
     total = rows.count()
-    place = permute(F.col("row_number"), total, seed)
-    return number_rows(rows, total, order).withColumn("_place", place).withColumn(
-        "shard", (F.col("_place") % shards).cast("int")).withColumn(
-        "slot", F.floor(F.col("_place") / shards).cast("long")).drop("_place", "row_number")
+    kept = F.struct(*[c for c in rows.columns if c not in ("shard", "slot")])
+    keyed = rows.select(kept.alias("row"), *[F.col(c).alias(f"order_{i}") for i, c in enumerate(order)])
+    numbered = number_rows(keyed, total, [f"order_{i}" for i in range(len(order))])
+    return numbered.select("row", permute(F.col("row_number"), total, seed).alias("place")).select(
+        "row.*", (F.col("place") % shards).cast("int").alias("shard"), F.floor(F.col("place") / shards).cast("long").alias("slot"))
 
 
 def document_shards(spark: SparkSession, path: str) -> DataFrame:

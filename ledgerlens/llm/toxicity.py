@@ -104,13 +104,13 @@ def fit(labelled: DataFrame, min_evidence: float = MIN_EVIDENCE, limit: int = MA
     """Model from texts labelled 1 (toxic) or 0: log-likelihood ratios and the logistic curve.
 
     ``labelled`` has the columns text and toxic; other labels are left out.
-    Without texts of both classes every score is the share of toxic ones.
+    Without texts of both classes nothing tells them apart, and every text scores 0.
     """
     labelled = labelled.filter("toxic in (0, 1)")
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, ordinary = sizes.get(1, 0), sizes.get(0, 0)
     model = {"keys": np.zeros(0, np.uint64), "weights": np.zeros(0), "slope": 0.0,
-             "base": float(np.log((toxic + 0.5) / (ordinary + 0.5)))}
+             "base": -30.0}
     if not toxic or not ordinary:
         return model
     buckets = max(16, int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions")))
