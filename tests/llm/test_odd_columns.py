@@ -44,9 +44,9 @@ def test_pipeline_on_a_small_corpus(spark, workdir):
         labels[i] = int(toxic)
     shared = " ".join(words("line", 20))
     texts |= {1001: f"{shared}\n{' '.join(words('a', 40))}", 1002: f"{shared}\n{' '.join(words('b', 40))}",
-              1003: "\n".join(" ".join(words(f"copy {k}", 9)) for k in range(30)),
+              1003: "\n".join(" ".join(words(f"copy {k}", 2)) for k in range(60)),  # lines too short to go
               1005: " ".join(words("c", 20) + words("exam", 15)), 1006: None}
-    texts[1004] = texts[1003].replace(words("copy 3", 9)[4], "changed")
+    texts[1004] = texts[1003].replace(words("copy 3", 2)[1], "changed")
     spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in texts.items()],
                           "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{workdir}/documents.parquet")
     spark.createDataFrame([(i, 1, t) for i, t in labels.items()], "doc_id long, quality int, toxic int").write.parquet(f"{workdir}/labels.parquet")
