@@ -102,40 +102,51 @@ def _sequence_blocks() -> F.Column:
     table = F.expr("array(%s)" % ", ".join(
         "array(%s)" % ", ".join("struct(%d as name, %d as start, %d as length)" % part for part in _parts(n))
         for n in range(LEAST_WORDS, most + 1)))
-    size = F.size("words")
+    size = F.length("spelling")
     parts = F.when(size.between(LEAST_WORDS, most), F.transform(
-        F.get(table, size - LEAST_WORDS), lambda p: F.xxhash64(p["name"], F.slice("hashes", p["start"], p["length"]))))
+        F.get(table, size - LEAST_WORDS), lambda p: F.xxhash64(p["name"], F.substring("spelling", p["start"], p["length"]))))
     half = SHORT_WORDS // 2
-    ends = F.when(size > SHORT_WORDS, F.array(F.xxhash64(F.lit(-1), F.slice("hashes", 1, half)),
-                                              F.xxhash64(F.lit(-2), F.slice("hashes", -half, half))))
+    ends = F.when(size > SHORT_WORDS, F.array(F.xxhash64(F.lit(-1), F.substring("spelling", 1, half)),
+                                              F.xxhash64(F.lit(-2), F.substring("spelling", -half, half))))
     return F.concat(F.coalesce(parts, F.array().cast("array<bigint>")), F.coalesce(ends, F.array().cast("array<bigint>")))
 
 
-def distinct_lines(docs: DataFrame) -> DataFrame:
-    """Different lines: line_key, first occurrence, number of occurrences, blocks, and a spelling to compare.
+def spelled_lines(docs: DataFrame) -> DataFrame:
+    """Different lines: line_key, first occurrence, number of occurrences, and a spelling to compare.
 
     The spelling has one character per word, so that edits count words.
     """
-    lines = _lines(docs).withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    lines = lines.withColumn("votes", F.array_distinct("hashes"))
-    every = F.greatest(F.lit(1), F.pow(F.lit(2), F.ceil(F.log2(F.size("votes") / MOST_VOTES)))).cast("long")
-    lines = lines.withColumn("every", F.when(F.size("votes") > 0, every).otherwise(1))
-    # A similar line can have more different words and so a lower rate; near such a step both rates count.
-    near = F.size("votes") + F.size("words") / 4 > F.col("every") * MOST_VOTES
-    lines = lines.withColumn("fewer", F.when(near, F.filter("votes", lambda h: F.pmod(F.shiftright(h, 34), 2 * F.col("every")) == 0)))
-    lines = lines.withColumn("votes", F.when(F.col("every") > 1, F.filter(
-        "votes", lambda h: F.pmod(F.shiftright(h, 34), F.col("every")) == 0)).otherwise(F.col("votes")))
-    # UTF-16 code units from 0x0800 on, below the surrogates.
-    unit = F.transform("hashes", lambda h: F.lpad(F.hex(F.pmod(F.shiftright(h, 34), F.lit(0xD000)) + 0x0800), 4, "0"))
-    spelling = F.decode(F.unhex(F.array_join(unit, "")), "UTF-16BE")
-    blocks = [F.when((F.size("words") > SHORT_WORDS) & (F.size(votes) < 2 * MOST_VOTES), _block(votes, b))
-              for votes in ("votes", "fewer") for b in range(BLOCKS)]
+    # UTF-16 code units from 0x1000 on, below the surrogates: always four hexadecimal digits.
+    unit = F.transform("words", lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0xC800)) + 0x1000))
     length = F.when(F.size("words") >= LEAST_WORDS, LEAST_LENGTH).otherwise(F.length(F.array_join("words", " ")))
     # The length limit is applied to the groups: as a filter on lines it would make Spark split every line twice.
-    return lines.select("line_key", F.struct("doc_id", "place", "text_key").alias("at"), spelling.alias("spelling"),
-                        F.array_distinct(F.concat(F.array_compact(F.array(*blocks)), _sequence_blocks())).alias("blocks"), length.alias("length")).groupBy("line_key").agg(
+    return _lines(docs).select(
+        "line_key", F.struct("doc_id", "place", "text_key").alias("at"),
+        F.decode(F.unhex(F.array_join(unit, "")), "UTF-16BE").alias("spelling"), length.alias("length")).groupBy("line_key").agg(
         F.min("at").alias("at"), F.count("*").alias("n"), F.first("spelling").alias("spelling"),
-        F.first("blocks").alias("blocks"), F.first("length").alias("length")).filter(F.col("length") >= LEAST_LENGTH).drop("length")
+        F.first("length").alias("length")).filter(F.col("length") >= LEAST_LENGTH).drop("length")
+
+
+def with_blocks(lines: DataFrame) -> DataFrame:
+    """Spelled lines with one more column, the ``blocks`` in which similar lines meet."""
+    size = F.length("spelling")
+    long = lines.withColumn("votes", F.when(size > SHORT_WORDS, F.transform(
+        F.array_distinct(F.split("spelling", "")), lambda w: F.xxhash64(w))))
+    every = F.greatest(F.lit(1), F.pow(F.lit(2), F.ceil(F.log2(F.size("votes") / MOST_VOTES)))).cast("long")
+    long = long.withColumn("every", F.when(F.size("votes") > 0, every).otherwise(1))
+    # A similar line can have more different words and so a lower rate; near such a step both rates count.
+    near = F.size("votes") + size / 4 > F.col("every") * MOST_VOTES
+    long = long.withColumn("fewer", F.when(near, F.filter("votes", lambda h: F.pmod(F.shiftright(h, 34), 2 * F.col("every")) == 0)))
+    long = long.withColumn("votes", F.when(F.col("every") > 1, F.filter(
+        "votes", lambda h: F.pmod(F.shiftright(h, 34), F.col("every")) == 0)).otherwise(F.col("votes")))
+    blocks = [F.when(F.size(votes).between(1, 2 * MOST_VOTES - 1), _block(votes, b)) for votes in ("votes", "fewer") for b in range(BLOCKS)]
+    found = F.array_distinct(F.concat(F.array_compact(F.array(*blocks)), _sequence_blocks()))
+    return long.select(*lines.columns, found.alias("blocks"))
+
+
+def distinct_lines(docs: DataFrame) -> DataFrame:
+    """Different lines with their spelling and the blocks in which similar ones meet."""
+    return with_blocks(spelled_lines(docs))
 
 
 def _shared(blocks: DataFrame) -> DataFrame:
@@ -154,7 +165,9 @@ def shared_blocks(lines: DataFrame, similarity: float = SIMILARITY, crowd: int =
     It also has about the same length: lengths are cut into steps of that
     ratio, and a line meets those of its own step and of one neighbouring step.
     """
-    found = materialize(_shared(lines.select("line_key", F.explode("blocks").alias("block"))), "line-blocks")
+    # The outer form keeps Spark from testing for empty arrays first, which would work the blocks out twice.
+    blocks = lines.select("line_key", F.explode_outer("blocks").alias("block")).filter("block is not null")
+    found = materialize(_shared(blocks), "line-blocks")
     crowded = found.filter(F.col("n") > crowd).join(lines.select("line_key", "spelling"), "line_key")
     # The longer of two lines lacks no more than there are edits; the shorter one lacks fewer, as some edits insert.
     most_edits = F.floor(F.length("spelling") * (1 - similarity) + 1e-9)
@@ -169,14 +182,16 @@ def shared_blocks(lines: DataFrame, similarity: float = SIMILARITY, crowd: int =
         _shared(parts.select(F.xxhash64("block", "word", "step").alias("block"), "line_key")))
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Those of the pairs (a, b) of line keys whose lines are similar by edits."""
-    spelled = lines.select("line_key", "spelling")
-    both = pairs.join(spelled.toDF("a", "spelling_a"), "a").join(spelled.toDF("b", "spelling_b"), "b")
-    longest = F.greatest(F.length("spelling_a"), F.length("spelling_b"))
-    edits = F.floor(longest * (1 - similarity) + 1e-9)
-    close = both.withColumn("edits", edits.cast("int")).filter(F.abs(F.length("spelling_a") - F.length("spelling_b")) <= F.col("edits"))
-    return close.filter("levenshtein(spelling_a, spelling_b, edits) >= 0").select("a", "b")  # -1: more than that
+def _alike(a: str, b: str, similarity: float) -> F.Column:
+    """Whether two spellings are similar by edits.
+
+    Two cheaper tests come first: neither the lengths nor the number of words that the other
+    line lacks can differ by more than the edits.
+    """
+    edits = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - similarity) + 1e-9).cast("int")
+    lacking = F.length(F.call_function("translate", F.col(a), F.col(b), F.lit("")))
+    return (F.abs(F.length(a) - F.length(b)) <= edits) & (lacking <= edits) & (
+        F.call_function("levenshtein", F.col(a), F.col(b), edits) >= 0)  # -1: more edits than that
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY, most: int = CELL_LINES) -> DataFrame:
@@ -184,7 +199,8 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY, most: int =
 
     Every line is compared with the first line of its blocks.  A line that this
     leaves unconnected with a block's first line then meets all lines of the
-    block that it is not connected with, in cells of about ``most`` by ``most`` lines.
+    block that it is not connected with, in cells of about ``most`` by ``most``
+    lines.  The comparison is part of the join, so that only similar pairs leave it.
     """
     def each(number: str) -> F.Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(number) - 1))
@@ -192,30 +208,34 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY, most: int =
     def own(number: str) -> F.Column:
         return F.pmod(F.xxhash64("line_key"), F.col(number))
 
+    spelled = lines.select("line_key", "spelling")
     near = materialize(shared_blocks(lines, similarity).withColumn("parts", F.ceil(F.col("n") / most)), "line-meetings")
     pairs = near.filter("first <> line_key").select(F.col("first").alias("a"), F.col("line_key").alias("b")).distinct()
-    links = materialize(_similar(pairs, lines, similarity), "line-links")
+    pairs = pairs.join(spelled.toDF("a", "spelling_a"), "a").join(spelled.toDF("b", "spelling_b"), "b")
+    links = materialize(pairs.filter(_alike("spelling_a", "spelling_b", similarity)).select("a", "b"), "line-links")
     groups = connected_components(links)
     near = near.join(groups.toDF("line_key", "component"), "line_key", "left").join(
         groups.toDF("first", "home"), "first", "left").select(
         "block", "line_key", "parts", F.coalesce("component", "line_key").alias("component"),
         F.coalesce("home", "first").alias("home"))
     near = materialize(near, "line-groups")
-    rest = near.filter("component <> home")
-    sizes = rest.groupBy("block").agg(F.ceil(F.count("*") / most).alias("groups"))
-    rest = rest.join(sizes, "block").select(
-        "block", each("parts").alias("part"), own("groups").alias("group"), F.col("line_key").alias("a"), F.col("component").alias("of_a"))
-    others = near.join(sizes, "block").select(
+    sizes = near.filter("component <> home").groupBy("block").agg(F.ceil(F.count("*") / most).alias("groups"))
+    near = materialize(near.join(sizes, "block").join(spelled, "line_key"), "line-rest")
+    rest = near.filter("component <> home").select(
+        "block", each("parts").alias("part"), own("groups").alias("group"), F.col("line_key").alias("a"),
+        F.col("component").alias("of_a"), F.col("spelling").alias("spelling_a"))
+    others = near.select(
         "block", own("parts").alias("part"), each("groups").alias("group"), F.col("line_key").alias("b"),
-        F.col("component").alias("of_b"), "home")
+        F.col("component").alias("of_b"), "home", F.col("spelling").alias("spelling_b"))
     # Two lines of the rest meet twice, of which one is enough; the first line was compared with all.
-    met = rest.join(others, ["block", "part", "group"]).filter("of_a <> of_b and (of_b = home or a < b)")
-    return links.union(_similar(met.select("a", "b").distinct(), lines, similarity))
+    met = rest.join(others, ["block", "part", "group"]).filter(
+        F.expr("of_a <> of_b and (of_b = home or a < b)") & _alike("spelling_a", "spelling_b", similarity))
+    return links.union(met.select("a", "b").distinct())
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Places of the lines to remove: doc_id, text_key and places, one row per text with such lines."""
-    lines = materialize(distinct_lines(docs), "lines")
+    lines = with_blocks(materialize(spelled_lines(docs), "lines"))  # blocks are worked out once, where they are read
     groups = connected_components(similar_lines(lines, similarity))
     keyed = lines.select("line_key", "at", "n").join(groups.toDF("line_key", "component"), "line_key", "left").filter(
         "n > 1 or component is not null").withColumn("component", F.coalesce("component", "line_key"))
