@@ -10,6 +10,8 @@ digits stay valid.
 Kinds: payment cards (13 to 19 digits, Luhn), IBANs (mod 97), phone numbers with
 a country code, US social security numbers, IPv4 addresses, calendar dates from
 1900 to 2099, and the letters and digits before the @ of an e-mail address.
+Dates of the form 03/04/2024 are read day first, and month first only if there is no such
+day; the pseudonym of a month-first date can therefore read as another day.
 
 A null text stays null; text without such values stays as it is.
 """
@@ -20,6 +22,7 @@ import datetime as dt
 import hashlib
 import math
 import re
+import secrets
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -28,7 +31,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.wordhash import slices
 
-KEY = "replace this key"
 ROUNDS = 8
 FIRST_DAY = dt.date(1900, 1, 1).toordinal()
 DAYS = dt.date(2100, 1, 1).toordinal() - FIRST_DAY
@@ -37,12 +39,16 @@ E_MAIL = re.compile(r"(?<![\w.+-])([\w.+-]{1,64})(?=@[\w-]+(?:\.[\w-]+)+)")
 NUMBERS = re.compile(r"""(?x)
     (?<![\w.]) (?:
       (?P<iban>[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)
-    | (?P<phone>\+\d{1,3}[\x20.-]?(?:\(\d{1,4}\)[\x20.-]?)?\d{2,4}(?:[\x20.-]?\d{2,4}){1,4})
-    | (?P<date>\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})
+    | (?P<phone>\+1[\x20.-]?(?:\(\d{3}\)|\d{3})[\x20.-]?\d{3}[\x20.-]?\d{4}|\+\d{8,15}|\+\d{1,3}[\x20.-]?(?:\(\d{1,4}\)[\x20.-]?)?\d{2,4}(?:[\x20.-]?\d{2,4}){1,4})
+    | (?P<date>\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}[./]\d{2}[./]\d{4})
     | (?P<ssn>\d{3}-\d{2}-\d{4})
     | (?P<ip>\d{1,3}(?:\.\d{1,3}){3})
     | (?P<card>\d(?:[\x20-]?\d){12,18})
-    ) (?!\w|[.-]\d)""")
+    ) (?!(?!T\d{2}:\d{2})\w|[.-]\d)""")
+# Country codes of telephone numbers: of one or two digits as listed, all others of three.
+COUNTRY_CODE = re.compile(r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}|\d)")
+# Kinds whose pattern can take in what follows a value, with the fewest letters and digits of a value.
+OPEN_ENDED = {"card": 13, "iban": 15}
 
 
 def permute(value: int, size: int, key: str) -> int:
@@ -51,10 +57,11 @@ def permute(value: int, size: int, key: str) -> int:
         return value
     a = math.isqrt(size - 1) + 1
     b = -(-size // a)
+    secret = hashlib.blake2b(key.encode()).digest()  # a key of any length counts in full
     while True:
         left, right = value % a, value // a
         for step in range(ROUNDS):
-            seed = hashlib.blake2b(f"{step}:{right if step % 2 == 0 else left}".encode(), key=key.encode()[:64], digest_size=16)
+            seed = hashlib.blake2b(f"{step}:{right if step % 2 == 0 else left}".encode(), key=secret, digest_size=16)
             if step % 2 == 0:
                 left = (left + int.from_bytes(seed.digest())) % a
             else:
@@ -87,12 +94,12 @@ def _card(text: str, key: str) -> str | None:
     return _refill(text, body + str(-luhn(body + "0") % 10))
 
 
-def _card_within(text: str, key: str) -> tuple[int, str] | None:
-    """Length and pseudonym of the longest card number that starts the text and ends at a separator."""
+def _within(kind: str, text: str, key: str) -> tuple[int, str] | None:
+    """Length and pseudonym of the longest value of a kind that starts the text and ends at a separator."""
     for end in reversed([m.start() for m in re.finditer("[ -]", text)]):
-        if len(_digits(text[:end])) < 13:
+        if len(_digits(text[:end])) < OPEN_ENDED[kind]:
             return None
-        if new := _card(text[:end], key):
+        if new := REPLACE[kind](text[:end], key):
             return end, new
     return None
 
@@ -123,7 +130,7 @@ def _iban(text: str, key: str) -> str | None:
 
 
 def _phone(text: str, key: str) -> str | None:
-    head = re.match(r"\+\d{1,3}(?=[\x20.(-])|\+\d", text).group()
+    head = COUNTRY_CODE.match(text).group()
     digits = _digits(text[len(head):])
     if not 7 <= len(digits) <= 14:
         return None
@@ -131,12 +138,17 @@ def _phone(text: str, key: str) -> str | None:
 
 
 def _date(text: str, key: str) -> str | None:
-    form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[5]}%Y"
-    try:
-        day = dt.datetime.strptime(text, form).date().toordinal() - FIRST_DAY
-    except ValueError:
-        return None
-    return dt.date.fromordinal(permute(day, DAYS, f"date{key}") + FIRST_DAY).strftime(form) if 0 <= day < DAYS else None
+    if text[4] in "-/":
+        forms = [f"%Y{text[4]}%m{text[7]}%d"]
+    else:
+        forms = [f"%{a}{text[2]}%{b}{text[5]}%Y" for a, b in ("dm", "md")]
+    for form in forms:
+        try:
+            day = dt.datetime.strptime(text, form).date().toordinal() - FIRST_DAY
+        except ValueError:
+            continue
+        return dt.date.fromordinal(permute(day, DAYS, f"date{key}") + FIRST_DAY).strftime(form) if 0 <= day < DAYS else None
+    return None
 
 
 def _ssn(text: str, key: str) -> str | None:
@@ -159,7 +171,7 @@ REPLACE: dict[str, Callable[[str, str], str | None]] = {
     "iban": _iban, "phone": _phone, "date": _date, "ssn": _ssn, "ip": _ip, "card": _card}
 
 
-def pseudonymise(text: str, key: str = KEY) -> tuple[str, int]:
+def pseudonymise(text: str, key: str) -> tuple[str, int]:
     """The text with pseudonyms in place of valid personal values, and how many were replaced."""
     count = 0
 
@@ -169,14 +181,14 @@ def pseudonymise(text: str, key: str = KEY) -> tuple[str, int]:
         while match := NUMBERS.search(text, at):
             kind, start, at = match.lastgroup, match.start(), match.end()
             new = None
-            if kind == "card" or start >= within or text[start - 1] != "-":  # a part of a hyphenated number is no other value
+            if kind in OPEN_ENDED or start >= within or text[start - 1] != "-":  # a part of a hyphenated number is no other value
                 new = REPLACE[kind](match.group(), key)
-            if new is None and kind == "card" and (shorter := _card_within(match.group(), key)):
+            if new is None and kind in OPEN_ENDED and (shorter := _within(kind, match.group(), key)):
                 at, new = start + shorter[0], shorter[1]
             if new is not None:
                 out += text[done:start], new
                 done, count = at, count + 1
-            elif kind == "card" or start < within:  # a value may start at the next separator
+            elif kind in OPEN_ENDED or start < within:  # a value may start at the next separator
                 within = max(within, at)
                 at = start + re.match(r"\w+", match.group()).end() if match.group()[0] != "+" else at
         return "".join(out) + text[done:]
@@ -193,7 +205,7 @@ def pseudonymise(text: str, key: str = KEY) -> tuple[str, int]:
     return text, count
 
 
-def replace_personal_values(docs: DataFrame, key: str = KEY) -> DataFrame:
+def replace_personal_values(docs: DataFrame, key: str) -> DataFrame:
     """Pseudonymised texts: doc_id, text and n_replaced, one row per row of ``docs``."""
     def run(batches):
         for batch in batches:
@@ -206,6 +218,9 @@ def replace_personal_values(docs: DataFrame, key: str = KEY) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text string, n_replaced long")
 
 
-def document_pseudonyms(spark: SparkSession, path: str, key: str = KEY) -> DataFrame:
-    """Every document with its personal numbers, dates and addresses replaced by pseudonyms."""
-    return replace_personal_values(spark.read.parquet(f"{path}/documents.parquet"), key)
+def document_pseudonyms(spark: SparkSession, path: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced by pseudonyms.
+
+    Without a key a random one is drawn for this result and kept nowhere, so that nobody can reverse it.
+    """
+    return replace_personal_values(spark.read.parquet(f"{path}/documents.parquet"), key or secrets.token_hex(32))
