@@ -1,4 +1,4 @@
-"""Daily grids grow out of one row per owner or holding, and never pass through a shuffle as single days."""
+"""Valuation dates are kept as one row per owner and unfolded only where single days are needed."""
 
 from __future__ import annotations
 
@@ -42,3 +42,11 @@ def small(spark):
 def test_an_owner_has_one_row_of_valuation_days(small):
     days = {r.owner_id: [d.day for d in r.days] for r in Valuation(small, ValuationOptions("2025-01-01", "2025-01-08")).owner_days.collect()}
     assert days == {1: [1, 2, 3, 7], 2: [1, 2, 7], 3: [1, 2, 3, 7]}
+
+
+def test_single_days_are_never_broadcast(small):
+    v = Valuation(small, ValuationOptions("2025-01-01", "2025-01-08"))
+    for frame in (v.anchors, v.price_matrix):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        assert "strategy=merge" in plan
+    assert {(r.owner_id, r.date.day) for r in v.anchors.collect()} == {(1, 1), (1, 3), (2, 2), (3, 2), (3, 7)}
