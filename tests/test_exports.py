@@ -58,6 +58,12 @@ def test_report_files_per_report_and_owner_and_rerun_overwrites(spark, data_dir,
     assert not text["amount"].dropna().str.contains("E", case=False).any()
 
 
+def test_a_report_of_an_owner_lies_in_few_files(spark, data_dir, workdir):
+    jobs.report_export(spark, f"{data_dir}/sf0.001", run_id="r1", target=workdir)
+    for folder in glob.glob(f"{workdir}/run_id=r1/report=*/owner_id=*"):
+        assert len(glob.glob(f"{folder}/*.csv")) <= 2  # one with the assets, one with the totals
+
+
 def test_owner_wide_report_rows_match_long_form(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     wide = jobs.owner_report_wide(spark, folder, owner_id=10).toPandas()
