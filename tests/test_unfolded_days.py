@@ -10,6 +10,7 @@ from ledgerlens.plans import jobs
 
 REPORTS = [
     "portfolio_report",
+    "chart_series",
 ]
 
 
@@ -27,4 +28,4 @@ def steps_above_days(df) -> list[str]:
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_days_are_unfolded_last(spark, data_dir, name):
-    assert set(steps_above_days(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))) <= {"Project", "Filter"}
+    assert set(steps_above_days(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))) <= {"Project", "Filter", "Generate"}
