@@ -11,6 +11,7 @@ from ledgerlens.plans import jobs
 REPORTS = [
     "portfolio_report",
     "chart_series",
+    "daily_holdings",
 ]
 
 
