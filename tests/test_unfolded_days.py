@@ -12,6 +12,7 @@ REPORTS = [
     "portfolio_report",
     "chart_series",
     "daily_holdings",
+    "price_matrix",
 ]
 
 
