@@ -9,7 +9,7 @@ import os
 import pandas as pd
 import pytest
 
-from ledgerlens.operators.exports import write_chart_files
+from ledgerlens.operators.exports import wide_positions, write_chart_files
 from ledgerlens.operators.ledger import ACTIVE_ASSETS_SQL, CLEAN_LEDGER_SQL
 from ledgerlens.plans import jobs
 from tests.frames import duck_query
@@ -92,6 +92,20 @@ def test_positions_wide_against_brute_force(spark, data_dir):
     assert set(one.columns[2:]) == set(ledger[ledger["owner_id"] == 10]["yahoo_ticker"])
 
 
+def test_wide_rows_are_widened_after_the_last_shuffle(spark):
+    # made-up positions: two assets share ticker B, and owner 2 has no position yet
+    day = dt.date(2024, 1, 2)
+    positions = spark.createDataFrame([(1, day, 11, 5.0), (1, day, 12, 1.0), (1, day, 13, 2.0), (2, day, 14, None)],
+                                      "owner_id long, date date, asset_id long, quantity double")
+    pairs = spark.createDataFrame([(1, 11, "D.X"), (1, 12, "B"), (1, 13, "B"), (2, 14, "C"), (3, 15, "A")],
+                                  "owner_id long, asset_id long, yahoo_ticker string")
+    wide = wide_positions(positions, pairs)
+    assert wide.columns == ["owner_id", "date", "A", "B", "C", "D.X"]
+    assert sorted(map(tuple, wide.collect())) == [(1, day, None, 3.0, None, 5.0), (2, day, None, None, None, None)]
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    assert "pivotfirst" not in plan.lower()
+
+
 def test_chart_files_are_named_after_their_assets(spark, workdir):
     # made-up series: a name with spaces, a long one, none at all, and one that two assets share
     names = {1: "Long  Name A/B", 2: "ß" * 300, 3: None, 4: "Same", 5: "Same"}
