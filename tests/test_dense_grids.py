@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.functions.numeric import exact_qty
+from ledgerlens.functions.running import running_sum
+from ledgerlens.operators.positions import carried_spans
 from ledgerlens.plans.valuation import Valuation, ValuationOptions
 from ledgerlens.schemas import TABLE_SCHEMAS
 from ledgerlens.sources.tables import tables_from_frames
@@ -50,3 +54,19 @@ def test_single_days_are_never_broadcast(small):
         plan = frame._jdf.queryExecution().optimizedPlan().toString()
         assert "strategy=merge" in plan
     assert {(r.owner_id, r.date.day) for r in v.anchors.collect()} == {(1, 1), (1, 3), (2, 2), (3, 2), (3, 7)}
+
+
+def test_price_lists_have_a_place_for_every_day(small):
+    lists = {r.yahoo_ticker: r.prices for r in Valuation(small, ValuationOptions("2025-01-01", "2025-01-08")).price_lists.collect()}
+    assert lists == {"A": [101.0, 102.0, 103.0, None, None, None, 107.0], "B": [50.5, 51.0, 51.5, None, None, None, 53.5],
+                     "C": [50.5, 51.0, None, None, None, None, 53.5]}
+
+
+def test_rows_that_are_sorted_or_listed_lie_in_all_partitions(small):
+    v = Valuation(small, ValuationOptions("2025-01-01", "2025-01-08"))
+    events = v.days.select("owner_id", "asset_id", "date", F.col("date").alias("_t"), "day_max")
+    ledger = v.ledger.withColumn("_q", exact_qty())
+    partitions = int(v.tables.spark.conf.get("spark.sql.shuffle.partitions"))
+    for frame in (v.price_lists, v.calendar_prices, carried_spans(v.pairs, events, ["day_max"]),
+                  running_sum(ledger, ["owner_id", "asset_id"], "_q", "_run")):
+        assert frame.rdd.getNumPartitions() == partitions
