@@ -50,7 +50,7 @@ def test_an_owner_has_one_row_of_valuation_days(small):
 
 def test_single_days_are_never_broadcast(small):
     v = Valuation(small, ValuationOptions("2025-01-01", "2025-01-08"))
-    for frame in (v.anchors, v.price_matrix):
+    for frame in (v.anchors, v.holdings, v.price_matrix):
         plan = frame._jdf.queryExecution().optimizedPlan().toString()
         assert "strategy=merge" in plan
     assert {(r.owner_id, r.date.day) for r in v.anchors.collect()} == {(1, 1), (1, 3), (2, 2), (3, 2), (3, 7)}
