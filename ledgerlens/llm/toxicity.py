@@ -11,8 +11,9 @@ two models, divided by its number of words, and turns the difference into a
 probability by a logistic curve fitted on the training texts.
 
 Counts cover all training texts and are summed per expression by a shuffle.
-What is sent to the scoring tasks is the table of telling expressions, of at
-most ``MAX_EXPRESSIONS`` entries (those of the strongest evidence).
+The table of telling expressions is sent to the scoring tasks if it has at most
+``MAX_EXPRESSIONS`` entries; a larger one is joined with the words of the texts.
+Both ways use every entry.
 
 Null and empty texts have no words and get the score of an even comparison.
 """
@@ -25,10 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.wordhash import ALPHANUMERIC, Words, slices, words
+from ledgerlens.session import materialize
 
 DISCOUNT = 0.75
 MIN_EVIDENCE = 20.0  # log-likelihood ratio statistic; chance exceeds it once in 100,000 expressions
-MAX_EXPRESSIONS = 1 << 20
+MAX_EXPRESSIONS = 1 << 20  # of a table that every scoring task holds
 THRESHOLD = 0.3
 SMALL_LABELS = 2_000_000  # labels up to this number of rows are broadcast, more are joined by a shuffle
 CURVE_STEP = 0.0005
@@ -100,11 +102,27 @@ def _telling(counts: DataFrame, toxic_texts: int, ordinary_texts: int, min_evide
         run, "key long, evidence double, toxic double, ordinary double, contexts double, types double")
 
 
+def _weights(found: DataFrame) -> DataFrame:
+    """Log-likelihood ratio of every telling expression: key and weight."""
+    total = found.filter("evidence < 0").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary", "contexts", "types"))).first()
+    backoff = DISCOUNT * total.types / (total.toxic + total.ordinary)  # pooled, so that both classes back off alike
+    shared = F.when(_is_word("key"), F.col("contexts") / total.contexts).otherwise(
+        (F.col("toxic") + F.col("ordinary")) / (total.toxic + total.ordinary))
+    toxic, ordinary = (F.log((1 - backoff) * F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / total[c] + backoff * shared)
+                       for c in ("toxic", "ordinary"))
+    return found.filter("evidence >= 0").select("key", (toxic - ordinary).alias("weight"))
+
+
+def _is_word(key: str) -> F.Column:
+    return F.shiftrightunsigned(key, 32) == 0
+
+
 def fit(labelled: DataFrame, min_evidence: float = MIN_EVIDENCE, limit: int = MAX_EXPRESSIONS) -> dict:
     """Model from texts labelled 1 (toxic) or 0: log-likelihood ratios and the logistic curve.
 
     ``labelled`` has the columns text and toxic; other labels are left out.
     Without texts of both classes nothing tells them apart, and every text scores 0.
+    The ratios are arrays, or the table ``expressions`` if there are more than ``limit``.
     """
     labelled = labelled.filter("toxic in (0, 1)")
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
@@ -114,19 +132,14 @@ def fit(labelled: DataFrame, min_evidence: float = MIN_EVIDENCE, limit: int = MA
     if not toxic or not ordinary:
         return model
     buckets = max(16, int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    found = _telling(_count_texts(labelled, buckets), toxic, ordinary, min_evidence)
-    # Buckets' totals (evidence -1) come first, then the strongest evidence.
-    rows = found.orderBy(F.when(F.col("evidence") < 0, 0).otherwise(1), F.desc("evidence"), "key").limit(
-        limit + buckets).toPandas()
-    total, kept = rows[rows.evidence < 0].sum(), rows[rows.evidence >= 0]
-    backoff = DISCOUNT * total.types / (total.toxic + total.ordinary)  # pooled, so that both classes back off alike
-    keys = kept.key.to_numpy().view(np.uint64)
-    single = keys < 1 << 32
-    shared = np.where(single, kept.contexts / total.contexts, (kept.toxic + kept.ordinary) / (total.toxic + total.ordinary))
-    likelihood = [np.log((1 - backoff) * np.maximum(kept[c] - DISCOUNT, 0) / total[c] + backoff * shared)
-                  for c in ("toxic", "ordinary")]
-    order = np.argsort(keys)
-    model["keys"], model["weights"] = keys[order], (likelihood[0] - likelihood[1]).to_numpy()[order]
+    weights = _weights(materialize(_telling(_count_texts(labelled, buckets), toxic, ordinary, min_evidence), "expressions"))
+    if weights.count() > limit:
+        model["expressions"] = weights
+    else:
+        rows = weights.toPandas()
+        keys = rows.key.to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        model["keys"], model["weights"] = keys[order], rows.weight.to_numpy()[order]
     curve = score_texts(labelled, model, ["toxic"]).groupBy(
         "row.toxic", F.round(F.col("ratio") / CURVE_STEP).alias("step")).count().collect()
     model["base"], model["slope"] = _logistic(np.array([r["step"] * CURVE_STEP for r in curve]),
@@ -166,21 +179,49 @@ def log_ratios(found: Words, model: dict) -> np.ndarray:
     return (total[found.first[1:]] - total[found.first[:-1]]) / np.maximum(found.counts, 1)
 
 
-def score_texts(docs: DataFrame, model: dict, keep: list[str]) -> DataFrame:
-    """Score every text: row (a struct of the ``keep`` columns), ratio and score."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _looked_up(rows: DataFrame, model: dict) -> DataFrame:
+    """``log_ratios`` of every text, with the arrays of the model in each task."""
+    shared = rows.sparkSession.sparkContext.broadcast({k: model[k] for k in ("keys", "weights")})
 
     def run(batches):
-        model = shared.value
         for batch in batches:
             for part in slices(batch):
-                ratio = log_ratios(words(part.column("text"), ALPHANUMERIC), model)
-                score = 1 / (1 + np.exp(-np.clip(model["base"] + model["slope"] * ratio, -30, 30)))
-                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(ratio), pa.array(score)],
-                                                 names=["row", "ratio", "score"])
+                ratio = log_ratios(words(part.column("text"), ALPHANUMERIC), shared.value)
+                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(ratio)], names=["row", "ratio"])
+
+    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, ratio double")
+
+
+def _joined(rows: DataFrame, expressions: DataFrame) -> DataFrame:
+    """``log_ratios`` of every text by joins, for any number of expressions.
 
+    The words of equal texts are averaged together, which gives each the same ratio.
+    """
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch):
+                found = words(part.column("text"), ALPHANUMERIC)
+                word, pair = _expressions(found)
+                text = part.column("digest").take(pa.array(np.repeat(np.arange(len(found.counts)), found.counts)))
+                yield pa.RecordBatch.from_arrays([text, pa.array(word.view(np.int64)), pa.array(pair.view(np.int64))],
+                                                 names=["digest", "word", "pair"])
+
+    rows = rows.withColumn("digest", F.unhex(F.md5("text")))
+    alone = expressions.filter(_is_word("key")).toDF("word", "alone")
+    together = expressions.filter(~_is_word("key")).withColumn("word", F.shiftrightunsigned("key", 32)).join(
+        alone, "word", "left").select(F.col("key").alias("pair"), (F.col("weight") - F.coalesce("alone", F.lit(0.0))).alias("together"))
+    seen = rows.select("text", "digest").mapInArrow(run, "digest binary, word long, pair long")
+    ratios = seen.join(together, "pair", "left").join(alone, "word", "left").groupBy("digest").agg(
+        F.avg(F.coalesce("together", "alone", F.lit(0.0))).alias("ratio"))
+    return rows.join(ratios, "digest", "left").select("row", F.coalesce("ratio", F.lit(0.0)).alias("ratio"))
+
+
+def score_texts(docs: DataFrame, model: dict, keep: list[str]) -> DataFrame:
+    """Score every text: row (a struct of the ``keep`` columns), ratio and score."""
     rows = docs.select(F.struct(*keep).alias("row"), "text")
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, ratio double, score double")
+    rated = _joined(rows, model["expressions"]) if "expressions" in model else _looked_up(rows, model)
+    place = F.greatest(F.least(model["base"] + model["slope"] * F.col("ratio"), F.lit(30.0)), F.lit(-30.0))
+    return rated.select("row", "ratio", (1 / (1 + F.exp(-place))).alias("score"))
 
 
 def _held_out() -> F.Column:

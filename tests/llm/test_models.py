@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ledgerlens.llm import language_id, toxicity
 
 
@@ -14,6 +16,20 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     assert sum(toxic) / len(toxic) > 0.8 and sum(clean) / len(clean) < 0.01
 
 
+def test_toxicity_uses_all_expressions_however_many(spark):
+    # Made-up texts: "foul" words mark the toxic ones.
+    texts = [(i, f"a foul{i % 3} remark number {i % 5} from foul{i % 2} people", 1) for i in range(40)]
+    texts += [(i, f"a kind{i % 3} remark number {i % 7} from kind{i % 2} people", 0) for i in range(40, 120)]
+    texts += [(120, None, None), (121, "", None), (122, texts[0][1], None), (123, "foul0 people and kind1 people", None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    scores = []
+    for limit in (toxicity.MAX_EXPRESSIONS, 3):
+        model = toxicity.fit(docs.filter("toxic is not null"), min_evidence=5, limit=limit)
+        scores.append({r.doc_id: r.score for r in toxicity.score_texts(docs, model, ["doc_id"]).select("row.doc_id", "score").collect()})
+    assert len(scores[0]) == 124 and len(set(scores[0].values())) > 3
+    assert scores[1] == pytest.approx(scores[0], abs=1e-9)
+
+
 def test_toxicity_without_labels_gives_one_score(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None), (3, "")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
