@@ -156,6 +156,13 @@ def _shared(blocks: DataFrame) -> DataFrame:
                          F.min("line_key").over(lines).alias("first")).filter("n > 1")
 
 
+def _with_spelling(meetings: DataFrame, lines: DataFrame) -> DataFrame:
+    """``meetings`` (rows of lines in blocks) with each line's spelling, looked up once per line."""
+    rest = F.struct(*[c for c in meetings.columns if c != "line_key"])
+    return meetings.groupBy("line_key").agg(F.collect_list(rest).alias("_at")).join(
+        lines.select("line_key", "spelling"), "line_key").select("line_key", "spelling", F.inline("_at"))
+
+
 def shared_blocks(lines: DataFrame, similarity: float = SIMILARITY, crowd: int = CROWD) -> DataFrame:
     """Blocks in which lines meet: block, line_key, n and first.
 
@@ -168,7 +175,7 @@ def shared_blocks(lines: DataFrame, similarity: float = SIMILARITY, crowd: int =
     # The outer form keeps Spark from testing for empty arrays first, which would work the blocks out twice.
     blocks = lines.select("line_key", F.explode_outer("blocks").alias("block")).filter("block is not null")
     found = materialize(_shared(blocks), "line-blocks")
-    crowded = found.filter(F.col("n") > crowd).join(lines.select("line_key", "spelling"), "line_key")
+    crowded = _with_spelling(found.filter(F.col("n") > crowd), lines)
     # The longer of two lines lacks no more than there are edits; the shorter one lacks fewer, as some edits insert.
     most_edits = F.floor(F.length("spelling") * (1 - similarity) + 1e-9)
     words = crowded.select("block", "line_key", most_edits.alias("edits"), F.length("spelling").alias("length"),
@@ -220,7 +227,7 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY, most: int =
         F.coalesce("home", "first").alias("home"))
     near = materialize(near, "line-groups")
     sizes = near.filter("component <> home").groupBy("block").agg(F.ceil(F.count("*") / most).alias("groups"))
-    near = materialize(near.join(sizes, "block").join(spelled, "line_key"), "line-rest")
+    near = materialize(_with_spelling(near.join(sizes, "block"), lines), "line-rest")
     rest = near.filter("component <> home").select(
         "block", each("parts").alias("part"), own("groups").alias("group"), F.col("line_key").alias("a"),
         F.col("component").alias("of_a"), F.col("spelling").alias("spelling_a"))
